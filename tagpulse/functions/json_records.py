@@ -74,7 +74,11 @@ def with_parsed_fields(df: DataFrame, value: str = "value") -> DataFrame:
     otherwise; the record fields are only meaningful when it is null.
 
     The work is staged in three projections (parse once, pick the raw fields,
-    then type them), so the JSON text is parsed a single time per line.
+    then type them), so the JSON text is parsed a single time per line.  The
+    typed record leaves through a one-row generator (``inline``): a filter on
+    ``error`` or on a record field then stays above it, where the optimizer
+    would otherwise push it down through the projections and expand it back
+    into hundreds of copies of the parse.
     """
     fields = ("av_num", "title", "tag", "time", *COUNTERS)
     keep = [c for c in df.columns]
@@ -115,18 +119,24 @@ def with_parsed_fields(df: DataFrame, value: str = "value") -> DataFrame:
 
     typed = staged.select(
         *keep,
-        "_bad_doc",
-        av_num.alias("av_num"),
-        title_ok.alias("_title_ok"),
-        title_val.alias("title"),
-        *[
-            F.when(raw(c).isNull() | (kind(c) == "VOID"), F.lit(0).cast("bigint"))
-            .otherwise(integer(c))
-            .alias(c)
-            for c in COUNTERS
-        ],
-        time_val.alias("time"),
-        tag_arr.alias("tag"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_bad_doc"),
+                    av_num.alias("av_num"),
+                    title_ok.alias("_title_ok"),
+                    title_val.alias("title"),
+                    *[
+                        F.when(raw(c).isNull() | (kind(c) == "VOID"), F.lit(0).cast("bigint"))
+                        .otherwise(integer(c))
+                        .alias(c)
+                        for c in COUNTERS
+                    ],
+                    time_val.alias("time"),
+                    tag_arr.alias("tag"),
+                )
+            )
+        ),
     )
 
     error = F.when(F.col("_bad_doc"), F.lit("not one JSON object"))

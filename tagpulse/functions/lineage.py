@@ -36,3 +36,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder now and continue from the copy."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the shared checkpoint folder, for outputs
+    of a query that has no output path of its own."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex}"

@@ -19,7 +19,7 @@ from tagpulse.sources.crawl_lines import parse_videos
 
 _Q = ", ".join(f'"{c}"' for c in COUNTERS)
 _REC = ", ".join(f'"{c}"' for c in RECORD_FIELDS)
-_HOT_TENTHS_SQL = '8 * barrage + "like" + 2 * coin + 2 * "collect" + 10 * share + 20 * "comment"'
+HOT_TENTHS_SQL = '8 * barrage + "like" + 2 * coin + 2 * "collect" + 10 * share + 20 * "comment"'
 
 # --- reference SQL -----------------------------------------------------------
 
@@ -34,7 +34,7 @@ TAG_VIEWS_SQL = (
 TAG_HOTNESS_SQL = (
     VIDEOS_CTE_SQL
     + "SELECT tag, CAST(sum(t) AS DOUBLE) / 10.0 AS hot "
-    f"FROM (SELECT unnest(tag) AS tag, {_HOT_TENTHS_SQL} AS t FROM videos) GROUP BY tag"
+    f"FROM (SELECT unnest(tag) AS tag, {HOT_TENTHS_SQL} AS t FROM videos) GROUP BY tag"
 )
 
 _SCORE_SQL = " + ".join(f'p.w_{c} * v."{c}"' for c in COUNTERS)
@@ -64,7 +64,7 @@ DAILY_TAG_FREQUENCIES_SQL = (
     '(SELECT substr("time", 1, 10) AS day, unnest(tag) AS tag FROM videos) GROUP BY day, tag'
 )
 
-_DAILY_TOP_CTE = (
+DAILY_TOP_CTE_SQL = (
     VIDEOS_CTE_SQL.rstrip("\n")
     + ",\nfreq AS (SELECT day, tag, count(*) AS c FROM "
     '(SELECT substr("time", 1, 10) AS day, unnest(tag) AS tag FROM videos) GROUP BY day, tag),\n'
@@ -75,22 +75,22 @@ _DAILY_TOP_CTE = (
     "WHERE t.day = c.day), []::VARCHAR[]) AS tags FROM counts c)\n"
 )
 
-DAILY_TOP_TAGS_SQL = _DAILY_TOP_CTE + "SELECT day, rank, tag FROM top"
+DAILY_TOP_TAGS_SQL = DAILY_TOP_CTE_SQL + "SELECT day, rank, tag FROM top"
 
-DAILY_SUMMARY_SQL = _DAILY_TOP_CTE + "SELECT day, videos, tags FROM summary"
+DAILY_SUMMARY_SQL = DAILY_TOP_CTE_SQL + "SELECT day, videos, tags FROM summary"
 
 LATEST_DAILY_SUMMARY_SQL = (
-    _DAILY_TOP_CTE
+    DAILY_TOP_CTE_SQL
     + "SELECT CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS position, day, videos, tags "
     "FROM (SELECT * FROM summary ORDER BY day DESC LIMIT 30)"
 )
 
-_BOARDS_CTE = (
+BOARDS_CTE_SQL = (
     VIDEOS_CTE_SQL.rstrip("\n")
     + ",\nviews AS (SELECT tag, CAST(sum(\"view\") AS BIGINT) AS \"view\" FROM "
     '(SELECT unnest(tag) AS tag, "view" FROM videos) GROUP BY tag),\n'
     "hots AS (SELECT tag, CAST(sum(t) AS DOUBLE) / 10.0 AS hot FROM "
-    f"(SELECT unnest(tag) AS tag, {_HOT_TENTHS_SQL} AS t FROM videos) GROUP BY tag),\n"
+    f"(SELECT unnest(tag) AS tag, {HOT_TENTHS_SQL} AS t FROM videos) GROUP BY tag),\n"
     'days AS (SELECT substr("time", 1, 10) AS day, count(*) AS videos FROM videos GROUP BY 1),\n'
     "view_board AS (SELECT CAST(row_number() OVER (ORDER BY \"view\" DESC, tag) AS INTEGER) AS rank, tag, \"view\" "
     'FROM views QUALIFY rank <= 30),\n'
@@ -100,21 +100,21 @@ _BOARDS_CTE = (
     "FROM (SELECT * FROM days ORDER BY day DESC LIMIT 30))\n"
 )
 
-TOP_VIEWED_TAGS_SQL = _BOARDS_CTE + 'SELECT rank, tag, "view" FROM view_board'
-TOP_HOT_TAGS_SQL = _BOARDS_CTE + "SELECT rank, tag, hot FROM hot_board"
-LATEST_DAYS_SQL = _BOARDS_CTE + "SELECT position, day, videos FROM day_board"
+TOP_VIEWED_TAGS_SQL = BOARDS_CTE_SQL + 'SELECT rank, tag, "view" FROM view_board'
+TOP_HOT_TAGS_SQL = BOARDS_CTE_SQL + "SELECT rank, tag, hot FROM hot_board"
+LATEST_DAYS_SQL = BOARDS_CTE_SQL + "SELECT position, day, videos FROM day_board"
 RANK_TAGS_SQL = (
-    _BOARDS_CTE + "SELECT CAST(row_number() OVER (ORDER BY hot DESC, tag) AS INTEGER) AS rank, tag, hot FROM hots"
+    BOARDS_CTE_SQL + "SELECT CAST(row_number() OVER (ORDER BY hot DESC, tag) AS INTEGER) AS rank, tag, hot FROM hots"
 )
 SERIES_EXTREMES_SQL = (
-    _BOARDS_CTE
+    BOARDS_CTE_SQL
     + "SELECT 'view_max' AS kind, tag AS key, CAST(\"view\" AS DOUBLE) AS value FROM view_board WHERE rank = 1\n"
     "UNION ALL SELECT 'hot_max', tag, hot FROM hot_board WHERE rank = 1\n"
     "UNION ALL (SELECT 'days_max', day, CAST(videos AS DOUBLE) FROM day_board ORDER BY videos DESC, day LIMIT 1)\n"
     "UNION ALL (SELECT 'days_min', day, CAST(videos AS DOUBLE) FROM day_board ORDER BY videos, day LIMIT 1)"
 )
 LEADERBOARD_SERIES_SQL = (
-    _BOARDS_CTE
+    BOARDS_CTE_SQL
     + "SELECT 'view' AS board, coalesce(list(tag ORDER BY rank), []) AS labels, "
     'coalesce(list(CAST("view" AS DOUBLE) ORDER BY rank), []) AS "values" FROM view_board\n'
     "UNION ALL SELECT 'hot', coalesce(list(tag ORDER BY rank), []), coalesce(list(hot ORDER BY rank), []) FROM hot_board\n"
