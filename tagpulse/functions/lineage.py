@@ -44,3 +44,50 @@ def work_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_dir(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex}"
+
+
+# Rounds of an iterative job between two checkpoints.  Rounds in between are
+# persisted; a lost block is rebuilt from at most this many rounds of lineage.
+CHECKPOINT_EVERY = 8
+
+
+class RoundKeeper:
+    """Keeps the state of an iterative job between rounds.
+
+    Each round's table is persisted, and every ``every``-th round is instead
+    written to the shared checkpoint folder, which cuts the lineage.  The
+    previous round is released once the new one has been computed, so at
+    most two rounds are held at a time.
+    """
+
+    def __init__(self, every: int = CHECKPOINT_EVERY) -> None:
+        self.every = max(1, every)
+        self.rounds = 0
+        self._held: DataFrame | None = None
+
+    def keep(self, df: DataFrame, probe) -> tuple[DataFrame, object]:
+        """Store ``df`` and return it with ``probe(df)``.
+
+        ``probe`` runs one aggregation over the whole table (for example the
+        number of vertices still active); it is the action that computes
+        and stores the round.
+        """
+        from pyspark import StorageLevel
+
+        self.rounds += 1
+        if self.rounds % self.every == 0:
+            checkpoint_dir(df.sparkSession)
+            stored = df.checkpoint(eager=True)
+        else:
+            stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+        value = probe(stored)
+        if self._held is not None:
+            self._held.unpersist()
+        self._held = stored if stored.storageLevel.useMemory or stored.storageLevel.useDisk else None
+        return stored, value
+
+    def release(self) -> None:
+        """Drop the persisted copy of the last round (checkpoints stay)."""
+        if self._held is not None:
+            self._held.unpersist()
+            self._held = None

@@ -16,9 +16,10 @@ Scale notes:
   vertex's out-list by ``sqrt(2m)``; triangles are the intersections of the
   two out-lists of an edge.
 * PageRank and connected components are iterative: a driver loop runs one
-  distributed round at a time and checkpoints the state to the shared
-  checkpoint folder so plans and lineage stay short.  Only a convergence
-  count comes back to the driver each round.
+  distributed round at a time.  Each round's state is persisted and every
+  few rounds it is checkpointed to the shared checkpoint folder, so plans
+  and lineage stay short.  Only a convergence count comes back to the
+  driver each round, from the same job that computes the round.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.lineage import materialize
+from tagpulse.functions.lineage import RoundKeeper, materialize
 from tagpulse.functions.ordering import global_rank, top_k
 from tagpulse.functions.records import COUNTERS, fold_tags
 
@@ -195,6 +196,25 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 # --- PageRank ------------------------------------------------------------------
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_self_links(links: DataFrame, vertices: DataFrame, n: int, **fill) -> DataFrame:
+    """``links`` plus one ``src = dst`` row per vertex flagged ``self``,
+    hash-partitioned by ``src`` and sorted inside each partition, then
+    written once: every round joins the state with it without a shuffle or
+    sort of the links."""
+    real = links.withColumn("self", F.lit(False))
+    own = vertices.select(
+        F.col("tag").alias("src"),
+        F.col("tag").alias("dst"),
+        *[F.lit(v).alias(k) for k, v in fill.items()],
+        F.lit(True).alias("self"),
+    )
+    return materialize(real.unionByName(own).repartition(n, "src").sortWithinPartitions("src"))
+
+
 def page_rank(
     vertices: DataFrame,
     edges: DataFrame,
@@ -210,13 +230,28 @@ def page_rank(
     ``(1 - reset)`` times what it received and adds it to ``rank``.  The loop
     stops when nothing is sent, and the ranks are scaled to sum to the
     vertex count.  Raises :class:`NotConverged` at ``max_rounds``.
+
+    A round is one join of the state with the links (each vertex also links
+    to itself, to carry its own row) and one aggregation by receiving
+    vertex, so each round reads the previous state once and the plan grows
+    by one join per round until the next checkpoint.  The links are
+    co-partitioned with the state and never shuffled again.
     """
     damping = 1.0 - reset
+    n = _partitions(edges)
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
-    links = materialize(
-        edges.select("src", "dst").join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("share"))
+    links = _with_self_links(
+        edges.select("src", "dst").join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("share")),
+        vertices,
+        n,
+        share=0.0,
     )
-    state = materialize(
+    keeper = RoundKeeper()
+
+    def senders(df: DataFrame) -> int:
+        return df.where(F.col("sends") & (F.col("delta") > F.lit(tol))).count()
+
+    state, active_count = keeper.keep(
         vertices.select("tag")
         .join(out_deg.select(F.col("src").alias("tag"), "out_deg"), "tag", "left")
         .select(
@@ -225,28 +260,29 @@ def page_rank(
             F.lit(reset).alias("rank"),
             F.lit(reset).alias("delta"),
         )
+        .repartition(n, "tag"),
+        senders,
     )
     for _ in range(max_rounds):
-        active = state.where(F.col("sends") & (F.col("delta") > F.lit(tol))).select(
-            F.col("tag").alias("src"), "delta"
-        )
-        if active.isEmpty():
+        if not active_count:
             break
-        received = (
-            links.join(active, "src")
-            .groupBy(F.col("dst").alias("tag"))
-            .agg(F.sum(F.col("delta") * F.col("share")).alias("got"))
+        sending = ~F.col("self") & (F.col("delta") > F.lit(tol))
+        rows = state.join(links, state["tag"] == links["src"]).where(F.col("self") | sending)
+        merged = rows.groupBy(F.col("dst").alias("tag")).agg(
+            F.sum(F.when(sending, F.col("delta") * F.col("share"))).alias("got"),
+            F.max(F.when(F.col("self"), F.col("rank"))).alias("rank"),
+            F.bool_or(F.when(F.col("self"), F.col("sends"))).alias("sends"),
         )
-        state = materialize(
-            state.join(received, "tag", "left").select(
-                "tag",
-                "sends",
-                (F.col("rank") + F.lit(damping) * F.coalesce("got", F.lit(0.0))).alias("rank"),
-                (F.lit(damping) * F.coalesce("got", F.lit(0.0))).alias("delta"),
-            )
+        got = F.lit(damping) * F.coalesce("got", F.lit(0.0))
+        state, active_count = keeper.keep(
+            merged.select("tag", "sends", (F.col("rank") + got).alias("rank"), got.alias("delta")),
+            senders,
         )
     else:
+        keeper.release()
         raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
+    state = materialize(state)
+    keeper.release()
     totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).collect()[0]
     if not totals["n"]:
         return state.select("tag", F.col("rank").alias("statistic"))
@@ -263,26 +299,42 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     Labels start as the tag itself; each round, vertices whose label just
     changed send it to their neighbours and every vertex keeps the smallest
     label it has seen.  Only changed vertices send, so late rounds are cheap.
-    Loops never connect anything.
+    Loops never connect anything.  A round is one join of the labels with
+    the co-partitioned links and one aggregation, as in :func:`page_rank`.
     """
-    links = materialize(both_directions(edges))
-    labels = materialize(
-        vertices.select("tag", F.col("tag").alias("label"), F.lit(True).alias("changed"))
+    n = _partitions(edges)
+    links = _with_self_links(both_directions(edges), vertices, n)
+    keeper = RoundKeeper()
+
+    def changed(df: DataFrame) -> int:
+        return df.where("changed").count()
+
+    labels, changed_count = keeper.keep(
+        vertices.select("tag", F.col("tag").alias("label"), F.lit(True).alias("changed")).repartition(n, "tag"),
+        changed,
     )
     for _ in range(max_rounds):
-        frontier = labels.where("changed").select(F.col("tag").alias("src"), F.col("label").alias("offer"))
-        if frontier.isEmpty():
+        if not changed_count:
             break
-        offers = links.join(frontier, "src").groupBy(F.col("dst").alias("tag")).agg(F.min("offer").alias("best"))
-        labels = materialize(
-            labels.join(offers, "tag", "left").select(
+        offering = ~F.col("self") & F.col("changed")
+        rows = labels.join(links, labels["tag"] == links["src"]).where(F.col("self") | offering)
+        merged = rows.groupBy(F.col("dst").alias("tag")).agg(
+            F.min(F.when(offering, F.col("label"))).alias("best"),
+            F.max(F.when(F.col("self"), F.col("label"))).alias("label"),
+        )
+        labels, changed_count = keeper.keep(
+            merged.select(
                 "tag",
                 F.when(F.col("best") < F.col("label"), F.col("best")).otherwise(F.col("label")).alias("label"),
                 F.coalesce(F.col("best") < F.col("label"), F.lit(False)).alias("changed"),
-            )
+            ),
+            changed,
         )
     else:
+        keeper.release()
         raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
+    labels = materialize(labels)
+    keeper.release()
     return labels.select("tag", F.col("label").alias("component"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.lineage import materialize
 from tagpulse.functions.records import COUNTERS
 from tagpulse.operators import graph
-from tagpulse.plans.tables import read_table
+from tagpulse.plans.tables import video_docs
 from tagpulse.sources import gexf
 from tagpulse.sources.video_docs import conform
 
@@ -110,7 +110,7 @@ TAG_ID_LOOKUP_SQL = (
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     """Accepted documents of the collection as video records."""
-    return conform(read_table(spark, root, "video_docs")).videos
+    return conform(video_docs(spark, root)).videos
 
 
 def folded_tags(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.lineage import work_folder
 from tagpulse.functions.records import COUNTERS, RECORD_FIELDS
 from tagpulse.operators import filters, leaderboards, rollups
-from tagpulse.plans.tables import read_table, videos
+from tagpulse.plans.tables import read_table, video_docs, videos
 from tagpulse.sources import crawler_items, json_lines, results
 from tagpulse.sources.video_docs import conform
 
@@ -87,4 +87,4 @@ def result_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_documents(spark: SparkSession, root: str) -> DataFrame:
     """Accepted documents of the collection, for replay export."""
-    return conform(read_table(spark, root, "video_docs")).videos.select(*RECORD_FIELDS)
+    return conform(video_docs(spark, root)).videos.select(*RECORD_FIELDS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagpulse.functions.partitioning import spread
 from tagpulse.sources.crawl_lines import parse_videos, read_line_table
 
 
@@ -30,3 +31,10 @@ def crawl_lines(spark: SparkSession, root: str) -> DataFrame:
 def videos(spark: SparkSession, root: str) -> DataFrame:
     """Accepted video records of the raw line store of ``root``."""
     return parse_videos(crawl_lines(spark, root))
+
+
+def video_docs(spark: SparkSession, root: str) -> DataFrame:
+    """The document collection, spread over the cluster when it is stored in
+    fewer splits than there are cores (every document expands into all of
+    its tag pairs downstream)."""
+    return spread(read_table(spark, root, "video_docs"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.json_records import with_parsed_fields
+from tagpulse.functions.partitioning import spread
 from tagpulse.functions.records import LINE_FIELDS, RECORD_FIELDS
 
 # Lines of this many characters or fewer are dropped before parsing.
@@ -21,8 +22,10 @@ SHORT_LINE_LIMIT = 10
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a line table (Parquet with file_name, line_no, value)."""
-    return spark.read.parquet(path).select(*LINE_FIELDS)
+    """Read a line table (Parquet with file_name, line_no, value), spread
+    over the cluster when it is stored in fewer splits than there are cores
+    (parsing is the costly step and runs where the lines land)."""
+    return spread(spark.read.parquet(path).select(*LINE_FIELDS))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
