@@ -124,6 +124,32 @@ def graph_size(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def linked_pairs(videos: DataFrame) -> DataFrame:
+    """``(src, dst)``: the distinct ordered pairs of folded tags that share a
+    video, each tag also paired with itself.
+
+    ``(v, v)`` marks every vertex exactly once and the other rows are the
+    merged edges, so vertex and edge questions need one scan of the
+    documents and no join.
+    """
+    folded = videos.select(fold_tags("tag").alias("f"))
+    return folded.select(F.explode("f").alias("src"), "f").select("src", F.explode("f").alias("dst")).distinct()
+
+
+def graph_size_from_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`graph_size` over :func:`linked_pairs` in one aggregation."""
+    return pairs.agg(
+        F.count_if(F.col("src") == F.col("dst")).cast("bigint").alias("vertex"),
+        F.count_if(F.col("src") != F.col("dst")).cast("bigint").alias("edge"),
+    )
+
+
+def isolated_from_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`isolated_tags` over :func:`linked_pairs`: tags whose only pair
+    is with themselves."""
+    return pairs.groupBy(F.col("src").alias("tag")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("tag")
+
+
 def neighbour_counts(edges: DataFrame) -> DataFrame:
     """``(tag, statistic)``: in-degree (distinct sources, a loop once); tags
     without incoming edges are absent."""

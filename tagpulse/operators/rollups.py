@@ -73,6 +73,27 @@ def tag_view_and_hotness(videos: DataFrame) -> DataFrame:
     )
 
 
+def tag_and_day_totals(videos: DataFrame) -> DataFrame:
+    """``(kind, key, view, hot, videos)`` from one scan and one aggregation:
+    ``kind = 'tag'`` rows hold each tag's view and hotness totals, ``kind =
+    'day'`` rows each publish day's record count in ``videos``.
+
+    Every video emits one day key and one key per tag occurrence, so the
+    dashboard's three boards come out of a single pass over the input.
+    """
+    scored = videos.select(day_of("time").alias("_day"), "tag", "view", hot_tenths().alias("_tenths"))
+    keys = F.concat(
+        F.array(F.struct(F.lit("day").alias("kind"), F.col("_day").alias("key"))),
+        F.transform("tag", lambda t: F.struct(F.lit("tag").alias("kind"), t.alias("key"))),
+    )
+    occ = scored.select(F.explode(keys).alias("_k"), "view", "_tenths")
+    return occ.groupBy(F.col("_k.kind").alias("kind"), F.col("_k.key").alias("key")).agg(
+        F.sum("view").cast("bigint").alias("view"),
+        tenths_to_double(F.sum("_tenths")).alias("hot"),
+        F.count(F.lit(1)).alias("videos"),
+    )
+
+
 def collect_profiles(profiles: DataFrame) -> list[tuple[str, tuple[Decimal, ...]]]:
     """Weight profiles as ``(name, weights)`` pairs; the table must be small."""
     rows = profiles.select("profile", *WEIGHT_COLUMNS).limit(MAX_PROFILES + 1).collect()
@@ -194,16 +215,18 @@ def daily_summary(videos: DataFrame, k: int = 10) -> DataFrame:
     in rank order; a day without tags gets an empty list.
 
     Counts and tag frequencies share one aggregation (see
-    :func:`day_and_tag_counts`); the join moves one row per day from each side.
+    :func:`day_and_tag_counts`), and one ranking window serves both: the
+    day's marker row sorts first, so positions ``2 .. k + 1`` are the top
+    tags.  Keeping both in one branch matters: filtering the shared
+    aggregation into two branches would push each filter below it and scan
+    and parse the input twice.  The final grouping reuses the window's
+    partitioning by day.
     """
     both = day_and_tag_counts(videos)
-    counts = both.where(F.col("tag").isNull()).select("day", F.col("count").alias("videos"))
-    freq = both.where(F.col("tag").isNotNull())
-    top = top_k_per_group(freq, ["day"], [F.desc("count"), F.asc("tag")], k)
-    tops = ranked_list(top, ["day"], ["tag"], "tags")
-    joined = counts.join(tops, "day", "left")
-    return joined.select(
-        "day",
-        "videos",
-        F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags"),
+    order = [F.col("tag").isNull().desc(), F.desc("count"), F.asc("tag")]
+    kept = top_k_per_group(both, ["day"], order, k + 1, "_pos")
+    packed = kept.groupBy("day").agg(
+        F.max(F.when(F.col("tag").isNull(), F.col("count"))).alias("videos"),
+        F.sort_array(F.collect_list(F.when(F.col("tag").isNotNull(), F.struct("_pos", "tag")))).alias("_tags"),
     )
+    return packed.select("day", "videos", F.transform("_tags", lambda x: x["tag"]).alias("tags"))

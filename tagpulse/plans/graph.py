@@ -165,9 +165,8 @@ def vertex_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_size(spark: SparkSession, root: str) -> DataFrame:
-    """Vertex and directed edge counts."""
-    docs = documents(spark, root)
-    return graph.graph_size(folded_tags(docs), graph.tag_edges(docs))
+    """Vertex and directed edge counts, from one scan of the documents."""
+    return graph.graph_size_from_pairs(graph.linked_pairs(documents(spark, root)))
 
 
 def neighbour_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -211,9 +210,8 @@ def component_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def isolated_tags(spark: SparkSession, root: str) -> DataFrame:
-    """Tags that co-occur with no other tag."""
-    docs = documents(spark, root)
-    return graph.isolated_tags(folded_tags(docs), graph.tag_edges(docs))
+    """Tags that co-occur with no other tag, from one scan of the documents."""
+    return graph.isolated_from_pairs(graph.linked_pairs(documents(spark, root)))
 
 
 def top_neighbour_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.lineage import materialize
 from tagpulse.functions.records import COUNTERS, RECORD_FIELDS
 from tagpulse.operators import filters, leaderboards, rollups
 from tagpulse.plans.lines import VIDEOS_CTE_SQL
@@ -215,11 +216,14 @@ def latest_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _boards(spark: SparkSession, root: str):
-    v = videos(spark, root)
-    both = rollups.tag_view_and_hotness(v)
-    view_board = leaderboards.top_viewed_tags(both)
-    hot_board = leaderboards.top_hot_tags(both)
-    day_board = leaderboards.latest_days(rollups.daily_counts(v))
+    # One scan and one aggregation feed all three boards; the small totals
+    # table is written once because three plans read it.
+    totals = materialize(rollups.tag_and_day_totals(videos(spark, root)))
+    tags = totals.where(F.col("kind") == "tag").select(F.col("key").alias("tag"), "view", "hot")
+    days = totals.where(F.col("kind") == "day").select(F.col("key").alias("day"), "videos")
+    view_board = leaderboards.top_viewed_tags(tags.select("tag", "view"))
+    hot_board = leaderboards.top_hot_tags(tags.select("tag", "hot"))
+    day_board = leaderboards.latest_days(days)
     return view_board, hot_board, day_board
 
 
