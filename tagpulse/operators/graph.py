@@ -72,14 +72,10 @@ def tag_id_lookup(videos: DataFrame, vertices: DataFrame) -> DataFrame:
     return decoded.select("av_num", "tag", "id", "decoded")
 
 
-def tag_pairs(videos: DataFrame, keep_case_loops: bool = False) -> DataFrame:
-    """``(src, dst, av_num, counters)``: one row per ordered pair of positions
-    in a video's tag list whose folded tags differ.
-
-    With ``keep_case_loops`` a pair of positions with equal folded tags also
-    gives a loop when the raw tag at the second position differs from the
-    folded tag (so any tag written with a capital loops on itself).
-    """
+def _position_pairs(videos: DataFrame, keep_case_loops: bool = False) -> DataFrame:
+    """``(src, dst, edge, av_num, counters)``: every ordered pair of positions
+    in a video's tag list, the same position twice included, with ``edge``
+    telling whether the pair is an edge of the graph (see :func:`tag_pairs`)."""
     base = videos.select(
         "av_num", *COUNTERS, F.col("tag").alias("raw_tags"), fold_tags("tag").alias("folded")
     )
@@ -95,7 +91,36 @@ def tag_pairs(videos: DataFrame, keep_case_loops: bool = False) -> DataFrame:
     keep = F.col("src") != F.col("dst")
     if keep_case_loops:
         keep = keep | ((F.col("src") == F.col("dst")) & (F.col("raw_dst") != F.col("src")))
-    return both.where(keep).select("src", "dst", "av_num", *COUNTERS)
+    return both.select("src", "dst", keep.alias("edge"), "av_num", *COUNTERS)
+
+
+def tag_pairs(videos: DataFrame, keep_case_loops: bool = False) -> DataFrame:
+    """``(src, dst, av_num, counters)``: one row per ordered pair of positions
+    in a video's tag list whose folded tags differ.
+
+    With ``keep_case_loops`` a pair of positions with equal folded tags also
+    gives a loop when the raw tag at the second position differs from the
+    folded tag (so any tag written with a capital loops on itself).
+    """
+    pairs = _position_pairs(videos, keep_case_loops)
+    return pairs.where("edge").select("src", "dst", "av_num", *COUNTERS)
+
+
+def vertices_and_edges(videos: DataFrame, keep_case_loops: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(vertices, edges)`` from one pass over the videos.
+
+    All position pairs are merged once by ``(src, dst, edge)`` and written
+    to the checkpoint folder: the pairs of a position with itself give every
+    vertex, the ``edge`` rows are the merged edges.
+    """
+    merged = materialize(
+        _position_pairs(videos, keep_case_loops)
+        .groupBy("src", "dst", "edge")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+    )
+    vertices = merged.where(F.col("src") == F.col("dst")).select(F.col("src").alias("tag")).distinct()
+    edges = merged.where("edge").select("src", "dst", *COUNTERS)
+    return vertices, edges
 
 
 def tag_edges(videos: DataFrame, keep_case_loops: bool = False) -> DataFrame:

@@ -119,10 +119,9 @@ def folded_tags(docs: DataFrame) -> DataFrame:
 
 
 def tag_graph(spark: SparkSession, root: str, keep_case_loops: bool = False):
-    """``(vertices, edges)`` of the collection, both written to the checkpoint
-    folder once so that several algorithms can reuse them."""
-    docs = documents(spark, root)
-    return materialize(folded_tags(docs)), materialize(graph.tag_edges(docs, keep_case_loops))
+    """``(vertices, edges)`` of the collection from one scan, merged and
+    written to the checkpoint folder once so several algorithms reuse them."""
+    return graph.vertices_and_edges(documents(spark, root), keep_case_loops)
 
 
 # --- queries ---------------------------------------------------------------------
