@@ -247,6 +247,18 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 # --- PageRank ------------------------------------------------------------------
 
 
+# Rounds computed by one Spark job.  Once a round sends nothing, a further
+# round changes no rank and no label, so running rounds in pairs and testing
+# for convergence after each pair gives the same result with half the jobs.
+ROUNDS_PER_JOB = 2
+
+
+def _rounds(state: DataFrame, one_round) -> DataFrame:
+    for _ in range(ROUNDS_PER_JOB):
+        state = one_round(state)
+    return state
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -314,24 +326,24 @@ def page_rank(
         .repartition(n, "tag"),
         senders,
     )
-    for _ in range(max_rounds):
-        if not active_count:
-            break
+    def one_round(current: DataFrame) -> DataFrame:
         sending = ~F.col("self") & (F.col("delta") > F.lit(tol))
-        rows = state.join(links, state["tag"] == links["src"]).where(F.col("self") | sending)
+        rows = current.join(links, current["tag"] == links["src"]).where(F.col("self") | sending)
         merged = rows.groupBy(F.col("dst").alias("tag")).agg(
             F.sum(F.when(sending, F.col("delta") * F.col("share"))).alias("got"),
             F.max(F.when(F.col("self"), F.col("rank"))).alias("rank"),
             F.bool_or(F.when(F.col("self"), F.col("sends"))).alias("sends"),
         )
         got = F.lit(damping) * F.coalesce("got", F.lit(0.0))
-        state, active_count = keeper.keep(
-            merged.select("tag", "sends", (F.col("rank") + got).alias("rank"), got.alias("delta")),
-            senders,
-        )
-    else:
-        keeper.release()
-        raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
+        return merged.select("tag", "sends", (F.col("rank") + got).alias("rank"), got.alias("delta"))
+
+    rounds = 0
+    while active_count:
+        if rounds >= max_rounds:
+            keeper.release()
+            raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
+        state, active_count = keeper.keep(_rounds(state, one_round), senders)
+        rounds += ROUNDS_PER_JOB
     state = materialize(state)
     keeper.release()
     totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).collect()[0]
@@ -364,26 +376,26 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         vertices.select("tag", F.col("tag").alias("label"), F.lit(True).alias("changed")).repartition(n, "tag"),
         changed,
     )
-    for _ in range(max_rounds):
-        if not changed_count:
-            break
+    def one_round(current: DataFrame) -> DataFrame:
         offering = ~F.col("self") & F.col("changed")
-        rows = labels.join(links, labels["tag"] == links["src"]).where(F.col("self") | offering)
+        rows = current.join(links, current["tag"] == links["src"]).where(F.col("self") | offering)
         merged = rows.groupBy(F.col("dst").alias("tag")).agg(
             F.min(F.when(offering, F.col("label"))).alias("best"),
             F.max(F.when(F.col("self"), F.col("label"))).alias("label"),
         )
-        labels, changed_count = keeper.keep(
-            merged.select(
-                "tag",
-                F.when(F.col("best") < F.col("label"), F.col("best")).otherwise(F.col("label")).alias("label"),
-                F.coalesce(F.col("best") < F.col("label"), F.lit(False)).alias("changed"),
-            ),
-            changed,
+        return merged.select(
+            "tag",
+            F.when(F.col("best") < F.col("label"), F.col("best")).otherwise(F.col("label")).alias("label"),
+            F.coalesce(F.col("best") < F.col("label"), F.lit(False)).alias("changed"),
         )
-    else:
-        keeper.release()
-        raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
+
+    rounds = 0
+    while changed_count:
+        if rounds >= max_rounds:
+            keeper.release()
+            raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
+        labels, changed_count = keeper.keep(_rounds(labels, one_round), changed)
+        rounds += ROUNDS_PER_JOB
     labels = materialize(labels)
     keeper.release()
     return labels.select("tag", F.col("label").alias("component"))
