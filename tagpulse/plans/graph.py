@@ -113,11 +113,6 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return conform(video_docs(spark, root)).videos
 
 
-def folded_tags(docs: DataFrame) -> DataFrame:
-    """``(tag)``: the distinct folded tags (vertices without ids)."""
-    return docs.select(F.explode(F.transform("tag", F.lower)).alias("tag")).distinct()
-
-
 def tag_graph(spark: SparkSession, root: str, keep_case_loops: bool = False):
     """``(vertices, edges)`` of the collection from one scan, merged and
     written to the checkpoint folder once so several algorithms reuse them."""

@@ -15,7 +15,7 @@ from tagpulse.functions.lineage import materialize
 from tagpulse.functions.records import COUNTERS, RECORD_FIELDS
 from tagpulse.operators import filters, leaderboards, rollups
 from tagpulse.plans.lines import VIDEOS_CTE_SQL
-from tagpulse.plans.tables import crawl_lines, read_table, table_path, videos
+from tagpulse.plans.tables import read_table, table_path, videos
 from tagpulse.sources.crawl_lines import parse_videos
 
 _Q = ", ".join(f'"{c}"' for c in COUNTERS)
