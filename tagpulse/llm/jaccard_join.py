@@ -1,8 +1,9 @@
 """Near duplicates by the Jaccard similarity of word shingles, without loss.
 
 Partition-and-enumerate signatures (see ``signatures``) bring together all
-documents that may be similar: any two that reach the threshold share a
-signature.  Documents that signatures connect form a candidate group.  Groups
+documents that may be similar: any two that reach the threshold share several
+signatures.  Documents that have enough signatures in common with others, and
+that signatures connect, form a candidate group.  Groups
 are cut into cells of bounded size, and pairs of cells are compared exactly,
 each pair in a task of its own.  A task returns the edges of a spanning
 forest of the links it found, so the output grows with the documents and not
@@ -62,36 +63,51 @@ def measure(docs: DataFrame, words: int) -> DataFrame:
 
 
 def sign(docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """``(signature, print)`` of every distinct set; a task signs it once."""
+    """``(signature, print, least)`` of every distinct set; a task signs it once.
+
+    A set similar to another has at least ``least`` signatures in common with it.
+    """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            prints, own, rows = [], [], 0
+            own, rows = [], 0
             for elements in _sets(batch, words):
                 if len(elements) and (name := fingerprint(elements)) not in seen:
                     seen.add(name)
-                    own.append(np.unique(signatures(elements, threshold)))
-                    prints.append(np.full(len(own[-1]), name))
-                    rows += len(own[-1])
+                    own.append((name, *signatures(elements, threshold)))
+                    rows += len(own[-1][1])
                 if rows > 1_000_000:
-                    yield _pairs(own, prints)
-                    prints, own, rows = [], [], 0
-            yield _pairs(own, prints)
+                    yield _signed_rows(own)
+                    own, rows = [], 0
+            yield _signed_rows(own)
 
-    return docs.select("text").mapInArrow(signed, "signature long, print long")
+    return docs.select("text").mapInArrow(signed, "signature long, print long, least int")
 
 
-def _pairs(own: list[np.ndarray], prints: list[np.ndarray]) -> pa.RecordBatch:
-    columns = [np.concatenate([*own, np.zeros(0, np.uint64)]).view(np.int64), np.concatenate([*prints, np.zeros(0, int)])]
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["signature", "print"])
+def _signed_rows(own: list[tuple[int, np.ndarray, int]]) -> pa.RecordBatch:
+    sizes = [len(signed) for _, signed, _ in own]
+    columns = [
+        pa.array(np.concatenate([*(signed for _, signed, _ in own), np.zeros(0, np.uint64)]).view(np.int64)),
+        pa.array(np.repeat(np.array([name for name, _, _ in own], np.int64), sizes)),
+        pa.array(np.repeat(np.array([least for _, _, least in own], np.int32), sizes)),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["signature", "print", "least"])
 
 
 def candidate_groups(signed: DataFrame) -> DataFrame:
-    """``(print, group)`` of all sets that share a signature with another."""
-    by_signature = Window.partitionBy("signature").orderBy("print")
+    """``(print, group)`` of all sets that may be similar to another one."""
+    alike = Window.partitionBy("signature")
+    shared = materialize(
+        signed.withColumn("_low", F.min("print").over(alike))
+        .withColumn("_high", F.max("print").over(alike))
+        .where("_low <> _high")
+        .select("signature", "print", "least")
+    )
+    enough = shared.groupBy("print").agg(F.count(F.lit(1)).alias("n"), F.max("least").alias("least")).where("n >= least")
     edges = (
-        signed.withColumn("src", F.lag("print").over(by_signature))
+        shared.join(enough.select("print"), "print")
+        .select("signature", "print", F.min("print").over(alike).alias("src"))
         .where("src <> print")
         .select("src", F.col("print").alias("dst"))
         .distinct()

@@ -22,7 +22,10 @@ from tagpulse.llm.shingles import mix
 # Upper size of a band over the upper size of the one before.
 BAND_RATIO = 1.3
 # Elements that a signature should cover on average; fewer make sets meet by chance.
-COVERED = 3.0
+COVERED = 2.0
+# Groups beyond those needed, as a share of them.  With more of them a set must
+# have more signatures in common with others before it is looked at.
+SPARE = 0.25
 
 
 @lru_cache(maxsize=None)
@@ -41,14 +44,14 @@ def layout(low: int, high: int, threshold: float) -> tuple[int, int, int, int]:
     """``(groups, parts, spoiled, spare)`` for pairs whose smaller set has
     ``low`` to ``high`` elements.
 
-    ``spare`` is the number of groups beyond the least that are needed; so
-    many groups may have an empty choice of parts without losing a pair.
+    ``spare`` is the number of groups beyond the least that are needed, so
+    similar sets agree in a choice of at least ``spare + 1`` groups.
     """
     most = int(high * (1 - threshold) / threshold + 1e-9)
     best = None
     for spoiled in range(0, 4):
         needed = most // (spoiled + 1) + 1
-        spare = 0 if most == 0 else 1 + needed // 16
+        spare = 0 if most == 0 else 1 + int(needed * SPARE)
         for parts in range(spoiled + 1, spoiled + 4):
             groups = needed + spare
             covered = low * (parts - spoiled) / parts / groups
@@ -69,7 +72,7 @@ def _borders(cells: int) -> np.ndarray:
     return np.array([(i << 64) // cells for i in range(1, cells)], np.uint64)
 
 
-def _band_signatures(elements: np.ndarray, sums: np.ndarray, band: int, shape: tuple) -> np.ndarray:
+def _band_signatures(elements: np.ndarray, sums: np.ndarray, band: int, shape: tuple) -> tuple[np.ndarray, int]:
     groups, parts, spoiled, spare = shape
     cells = groups * parts
     cuts = np.empty(cells + 1, np.int64)
@@ -82,19 +85,21 @@ def _band_signatures(elements: np.ndarray, sums: np.ndarray, band: int, shape: t
     places = mix(np.arange(cells, dtype=np.uint64) + np.uint64(band << 32)).reshape(groups, parts)
     chosen = mix(totals ^ places)[:, choices].sum(axis=2, dtype=np.uint64)
     filled = sizes[:, choices].sum(axis=2) > 0
-    if np.count_nonzero(~filled.all(axis=1)) > spare:
-        return chosen.ravel()
-    return chosen[filled]
+    empty = int(np.count_nonzero(~filled.all(axis=1)))
+    if empty > spare:
+        return chosen.ravel(), spare + 1
+    return chosen[filled], spare + 1 - empty
 
 
-def signatures(elements: np.ndarray, threshold: float) -> np.ndarray:
-    """The signatures of one set, given as sorted distinct 64-bit hashes.
+def signatures(elements: np.ndarray, threshold: float) -> tuple[np.ndarray, int]:
+    """``(signatures, least)`` of one set, given as sorted distinct hashes.
 
+    Any set similar to this one has at least ``least`` of the signatures, too.
     An empty set has none.
     """
     size = len(elements)
     if not size:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), 1
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(mix(elements), out=sums[1:])
     out = []
@@ -102,4 +107,4 @@ def signatures(elements: np.ndarray, threshold: float) -> np.ndarray:
         # as the smaller set of a pair, and as the larger one of smaller bands
         if high >= size * threshold - 1e-9:
             out.append(_band_signatures(elements, sums, band, layout(low, high, threshold)))
-    return np.concatenate(out)
+    return np.concatenate([own for own, _ in out]), min(least for _, least in out)
