@@ -32,7 +32,7 @@ PATTERN = (
 )
 # Texts are encoded in slices of about this many bytes, ids decoded in slices
 # of about a third as many.
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -148,7 +148,7 @@ def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> PartialM
     have the same size for a corpus of any size.
     """
     keys = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = sample_per_class(keys, ["lang"], docs_per_language).select("doc_id")
+    chosen = sample_per_class(keys, "lang", docs_per_language).select("doc_id")
     rows = (
         labelled.join(F.broadcast(chosen), "doc_id")
         .where(F.length("text") <= SAMPLE_CHARS)

@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 2
 # Open sequences of a task at which they are settled; bounds its memory.
 OPEN_SEQUENCES = 2048
 # Texts are tokenized in slices of about this many bytes.
-TOKENIZED_BYTES = 8 << 20
+TOKENIZED_BYTES = 4 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 PIECES = (

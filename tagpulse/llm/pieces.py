@@ -17,7 +17,7 @@ import pyarrow as pa
 from tagpulse.llm.shingles import SPACE
 
 # Pieces that one worker process remembers at a time.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[list((ascii_letters + digits).encode())] = True

@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from tagpulse.functions.ordering import top_k_per_group
 
 
+# Classes that a sample may have.
+MOST_CLASSES = 256
+
+
 def fold(doc_id: Column | str, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.encode(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id, "UTF-8")) % folds
 
 
-def sample_per_class(labelled: DataFrame, classes: list[str], k: int) -> DataFrame:
-    """At most ``k`` rows of each class, chosen by a hash of ``doc_id``.
+def sample_per_class(labelled: DataFrame, column: str, k: int, most_classes: int = MOST_CLASSES) -> DataFrame:
+    """At most ``k`` rows of each of the most frequent classes in ``column``,
+    chosen by a hash of ``doc_id``.
 
-    The choice doesn't depend on how the rows are partitioned.
+    The choice doesn't depend on how the rows are partitioned.  A first cut
+    by the hash leaves about twice as many rows as needed, so ranking them
+    stays cheap however many there are.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    return top_k_per_group(labelled, classes, order, k, "_rank").drop("_rank")
+    sizes = labelled.groupBy(column).count().orderBy(F.desc("count"), column).limit(most_classes)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    near = labelled.join(F.broadcast(sizes), column).where(place * F.col("count") < 2 * k + 100)
+    order = [place, F.col("doc_id")]
+    return top_k_per_group(near.drop("count"), [column], order, k, "_rank").drop("_rank")

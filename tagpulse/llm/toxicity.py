@@ -214,7 +214,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     of up to ``SAMPLE_CHARS`` characters.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = sample_per_class(known, ["toxic"], sample_docs)
+    chosen = sample_per_class(known, "toxic", sample_docs)
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
