@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.records import COUNTERS, RECORD_FIELDS
 
-_DIGITS = r"^-?[0-9]+$"
+# \z, since $ also matches before a final line break
+_DIGITS = r"\A-?[0-9]+\z"
 
 
 def wrap_document(value: str | Column = "value") -> Column:

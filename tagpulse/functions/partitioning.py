@@ -1,23 +1,20 @@
-"""Spreading inputs that arrive in too few partitions.
+"""Spreading inputs that are stored in few splits.
 
-A table stored as a few large files (or one file with one row group) is
-read by as many tasks as it has splits.  Work that multiplies rows, such as
-parsing every line or emitting every tag pair of a video, then runs on a
-handful of cores.  :func:`spread` round-robins such an input over the
-cluster's default parallelism; an input that already has at least that many
-partitions, as any large store does, is returned unchanged, so no shuffle
-is added where the scan is already parallel.
+A table stored as one file with one row group is read by one task.  Work that
+multiplies rows, such as parsing lines or emitting tag pairs, then uses one
+core.  Whoever runs a job on such an input can set ``spark.tagpulse.partitions``
+to deal its rows over that many partitions first.  Large stores need no setting.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+PARTITIONS = "spark.tagpulse.partitions"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` (default: the cluster's
-    default parallelism) partitions, rows dealt round-robin."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt over ``partitions``, by default as the session's setting
+    says; unchanged without either."""
+    wanted = partitions or df.sparkSession.conf.get(PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df

@@ -33,11 +33,6 @@ LINE_SCHEMA = T.StructType(
 LINE_FIELDS = ("file_name", "line_no", "value")
 
 
-def records(df):
-    """Project a DataFrame onto the eleven record fields, in order."""
-    return df.select(*RECORD_FIELDS)
-
-
 def day_of(time: str | Column = "time") -> Column:
     """Publish day: the first ten characters of the time text, unparsed."""
     return F.substring(F.col(time) if isinstance(time, str) else time, 1, 10)
@@ -45,7 +40,7 @@ def day_of(time: str | Column = "time") -> Column:
 
 def fold_tag(tag: Column) -> Column:
     """Locale-independent lower-casing of one tag; no trimming or normalisation."""
-    return F.lower(tag)
+    return F.collate(F.lower(F.collate(tag, "UNICODE")), "UTF8_BINARY")
 
 
 def fold_tags(tags: str | Column = "tag") -> Column:
@@ -55,13 +50,8 @@ def fold_tags(tags: str | Column = "tag") -> Column:
 
 
 def counter_sum() -> Column:
-    """Exact integer sum of the seven counters of a row."""
-    total = F.col(COUNTERS[0])
+    """Exact sum of the seven counters of a row, which may exceed a bigint."""
+    total = F.col(COUNTERS[0]).cast("decimal(20,0)")
     for c in COUNTERS[1:]:
         total = total + F.col(c)
     return total
-
-
-def counter_sums(prefix: str = "") -> list[Column]:
-    """Exact aggregate sums of the seven counters, named after the counters."""
-    return [F.sum(c).cast("bigint").alias(prefix + c) for c in COUNTERS]

@@ -44,33 +44,18 @@ def engagement_score(weights) -> Column:
     return total
 
 
-def profile_score(prefix: str = "") -> Column:
-    """Exact score of a row against the weight columns ``w_view`` .. ``w_comment``
-    (a joined weight profile)."""
-    total = None
-    for c in COUNTERS:
-        term = F.col(c).cast("decimal(20,0)") * F.col(prefix + "w_" + c)
-        total = term if total is None else total + term
-    return total
-
-
 def hot_tenths() -> Column:
-    """Hotness of a row in integer tenths: 8*barrage + like + 2*coin + 2*collect
+    """Hotness of a row in whole tenths, which may exceed a bigint: 8*barrage + like + 2*coin + 2*collect
     + 10*share + 20*comment."""
     total = None
     for c, w in zip(COUNTERS, HOT_TENTHS):
         if w == 0:
             continue
-        term = F.col(c) * F.lit(w) if w != 1 else F.col(c)
+        term = F.col(c).cast("decimal(20,0)") * F.lit(w)
         total = term if total is None else total + term
-    return total
+    return total.cast("decimal(24,0)")
 
 
 def tenths_to_double(col: Column) -> Column:
     """An exact sum of tenths as a double, divided once."""
     return col.cast("double") / F.lit(10.0)
-
-
-def read_weight_profiles(spark, path: str) -> DataFrame:
-    """Named weight vectors: ``profile`` and ``w_view`` .. ``w_comment``."""
-    return spark.read.parquet(path).select("profile", *WEIGHT_COLUMNS)

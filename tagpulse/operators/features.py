@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.records import COUNTERS
+from tagpulse.functions.records import COUNTERS, RECORD_FIELDS
 
 FEATURES = ("view", "like_coin", "collect", "share", "comment_barrage")
 
@@ -161,10 +161,17 @@ def features_of(engaged: DataFrame, totals: CounterTotals, bands: list[Band], ke
 def train_test_split(df: DataFrame, seed: int, train_weight: float = 8.0, test_weight: float = 1.0) -> DataFrame:
     """Add ``part``: 'train' with probability 8/9, else 'test'.
 
-    Each row draws its own uniform number, so repeated rows split
-    independently.  The draw is seeded per input partition and happens
-    right after the scan, so the same seed over the same input files gives
-    the same split, also when a task is retried.
+    The draw is a hash of the seed, the row's record fields and the number of
+    the copy among equal rows.  So repeated rows are split independently, and
+    the split doesn't depend on how the rows are stored or partitioned.
     """
     p_train = train_weight / (train_weight + test_weight)
-    return df.withColumn("part", F.when(F.rand(seed) < F.lit(p_train), F.lit("train")).otherwise(F.lit("test")))
+    content = F.xxhash64(*(c for c in RECORD_FIELDS if c in df.columns))
+    equal = Window.partitionBy("_content").orderBy("_content")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_content", "_copy"), F.lit(1 << 53)) / float(1 << 53)
+    return (
+        df.withColumn("_content", content)
+        .withColumn("_copy", F.row_number().over(equal))
+        .withColumn("part", F.when(draw < p_train, "train").otherwise("test"))
+        .drop("_content", "_copy")
+    )

@@ -15,7 +15,9 @@ Scale notes:
   lower ``(degree, tag)`` end to the higher one, which bounds every
   vertex's out-list by ``sqrt(2m)``; triangles are the intersections of the
   two out-lists of an edge.
-* PageRank and connected components are iterative: a driver loop runs one
+* Connected components contract stars of numbered tags, in a number of
+  rounds that grows with the logarithm of the longest path.
+* PageRank is iterative: a driver loop runs one
   distributed round at a time.  Each round's state is persisted and every
   few rounds it is checkpointed to the shared checkpoint folder, so plans
   and lineage stay short.  Only a convergence count comes back to the
@@ -27,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.functions import components
 from tagpulse.functions.lineage import RoundKeeper, materialize
 from tagpulse.functions.ordering import global_rank, top_k
 from tagpulse.functions.records import COUNTERS, fold_tags
@@ -356,54 +359,30 @@ def page_rank(
 # --- connected components ----------------------------------------------------------
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(tag, component)``: the smallest tag of each tag's component.
 
-    Labels start as the tag itself; each round, vertices whose label just
-    changed send it to their neighbours and every vertex keeps the smallest
-    label it has seen.  Only changed vertices send, so late rounds are cheap.
-    Loops never connect anything.  A round is one join of the labels with
-    the co-partitioned links and one aggregation, as in :func:`page_rank`.
+    Tags are numbered in their own order, so the smallest number that a
+    vertex reaches belongs to the smallest tag.  Loops never connect anything.
     """
-    n = _partitions(edges)
-    links = _with_self_links(both_directions(edges), vertices, n)
-    keeper = RoundKeeper()
-
-    def changed(df: DataFrame) -> int:
-        return df.where("changed").count()
-
-    labels, changed_count = keeper.keep(
-        vertices.select("tag", F.col("tag").alias("label"), F.lit(True).alias("changed")).repartition(n, "tag"),
-        changed,
+    numbered = materialize(global_rank(vertices.select("tag"), [F.asc("tag")], "id").select("tag", F.col("id").cast("bigint")))
+    ends = edges.select("src", "dst")
+    for end in ("src", "dst"):
+        ids = numbered.select(F.col("tag").alias(end), F.col("id").alias(f"{end}_id"))
+        ends = ends.join(ids, end)
+    found = components.connected_components(ends.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
+    names = numbered.select(F.col("id").alias("root"), F.col("tag").alias("component"))
+    return (
+        numbered.join(found.withColumnRenamed("component", "root"), F.col("id") == F.col("node"), "left")
+        .select("tag", F.coalesce("root", "id").alias("root"))
+        .join(names, "root")
+        .select("tag", "component")
     )
-    def one_round(current: DataFrame) -> DataFrame:
-        offering = ~F.col("self") & F.col("changed")
-        rows = current.join(links, current["tag"] == links["src"]).where(F.col("self") | offering)
-        merged = rows.groupBy(F.col("dst").alias("tag")).agg(
-            F.min(F.when(offering, F.col("label"))).alias("best"),
-            F.max(F.when(F.col("self"), F.col("label"))).alias("label"),
-        )
-        return merged.select(
-            "tag",
-            F.when(F.col("best") < F.col("label"), F.col("best")).otherwise(F.col("label")).alias("label"),
-            F.coalesce(F.col("best") < F.col("label"), F.lit(False)).alias("changed"),
-        )
-
-    rounds = 0
-    while changed_count:
-        if rounds >= max_rounds:
-            keeper.release()
-            raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
-        labels, changed_count = keeper.keep(_rounds(labels, one_round), changed)
-        rounds += ROUNDS_PER_JOB
-    labels = materialize(labels)
-    keeper.release()
-    return labels.select("tag", F.col("label").alias("component"))
 
 
-def component_sizes(components: DataFrame) -> DataFrame:
+def component_sizes(labels: DataFrame) -> DataFrame:
     """``(component, size, members)`` with members sorted ascending."""
-    return components.groupBy("component").agg(
+    return labels.groupBy("component").agg(
         F.count(F.lit(1)).alias("size"), F.sort_array(F.collect_list("tag")).alias("members")
     )
 

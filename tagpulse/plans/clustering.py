@@ -207,7 +207,7 @@ def engagement_features(spark: SparkSession, root: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Seeded 8:1 split of engaged videos."""
-    return FT.train_test_split(engaged(spark, root).select("av_num"), seed).select("av_num", "part")
+    return FT.train_test_split(engaged(spark, root), seed).select("av_num", "part")
 
 
 def fit_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -24,9 +24,10 @@ import sys
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse.functions.lineage import materialize, work_folder
-from tagpulse.functions.records import COUNTERS, RECORD_FIELDS
+from tagpulse.functions.records import COUNTERS, RECORD_FIELDS, RECORD_SCHEMA
 from tagpulse.operators import clustering as C
 from tagpulse.operators import features as FT
 from tagpulse.operators import filters, graph, leaderboards, rollups
@@ -185,8 +186,9 @@ def run_clustering(
     row = totals_df.collect()[0]
     totals = FT.CounterTotals(tuple(int(row[c]) for c in COUNTERS), int(row["total"]))
     bands = FT.read_bands(spark.read.parquet(bands_path))
-    raw = eng.select("av_num", "tag", *COUNTERS, *[F.col(c).alias("x_" + c) for c in COUNTERS])
-    split = FT.train_test_split(raw, seed)
+    split = FT.train_test_split(eng, seed).select(
+        "av_num", "tag", "part", *COUNTERS, *[F.col(c).alias("x_" + c) for c in COUNTERS]
+    )
     keep = ("av_num", "tag", *["x_" + c for c in COUNTERS], "part")
     table = materialize(FT.features_of(split, totals, bands, keep=keep)).where(F.col("view").isNotNull())
     fit = C.fit_clusters(table.where(F.col("part") == "train"), totals, seed=seed)
@@ -249,7 +251,9 @@ def read_normalized(spark: SparkSession, out: str) -> DataFrame:
     folder = snapshots.latest_version(spark, out)
     if folder is None:
         raise FileNotFoundError(f"no normalised store under {out}")
-    return spark.read.parquet(f"{folder}/status=accepted").select(*RECORD_FIELDS)
+    # with a schema the store can be read even if no line was accepted
+    schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(folder).where("status = 'accepted'").select(*RECORD_FIELDS)
 
 
 def run_replay_export(

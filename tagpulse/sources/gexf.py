@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 GEXF_HEADER = (
     '<?xml version="1.0" encoding="UTF-8"?>',
-    '<gexf xmlns="http://gexf.net/1.2" version="1.2">',
+    '<gexf xmlns="http://www.gexf.net/1.2draft" version="1.2">',
     '  <graph mode="static" defaultedgetype="directed">',
     "    <nodes>",
 )

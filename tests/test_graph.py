@@ -144,7 +144,7 @@ def test_gexf_document_parses(spark, small_root):
 
     doc = graph.gexf_export(spark, small_root).collect()[0]["document"]
     root = ET.fromstring(doc)
-    ns = {"g": "http://gexf.net/1.2"}
+    ns = {"g": "http://www.gexf.net/1.2draft"}
     nodes = root.findall(".//g:node", ns)
     edges = root.findall(".//g:edge", ns)
     core = graph.core_subgraph(spark, small_root)

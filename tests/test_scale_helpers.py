@@ -23,13 +23,12 @@ def _videos(spark, rows):
     )
 
 
-def test_spread_deals_a_single_partition_and_keeps_rows(spark):
+def test_spread_deals_rows_only_when_asked(spark):
     df = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(df)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(df) is df
+    spread_out = spread(df, 7)
+    assert spread_out.rdd.getNumPartitions() == 7
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
 
 
 def test_round_keeper_checkpoints_and_probes(spark):
