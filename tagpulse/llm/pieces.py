@@ -107,7 +107,7 @@ class PieceIds:
     def _encoded(self, pieces: list[str]) -> list[bytes]:
         known = self.known
         new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > self.remembered:
+        if new and len(known) + len(new) > self.remembered:
             known.clear()
             new = pieces
         for piece, ids in zip(new, self.encode(new)):
