@@ -39,7 +39,9 @@ def top_k_per_group(
     return ranked.where(F.col(rank_col) <= k)
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(
+    df: DataFrame, order: Sequence[Column], rank_col: str = "rank", rank_type: str = "int"
+) -> DataFrame:
     """Rank every row 1..n in ``order`` without moving all rows to one task.
 
     The rows are range-partitioned and sorted (a distributed sort), then
@@ -64,6 +66,6 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         ),
     ).select("_pid", "_before")
     ranked = tagged.join(F.broadcast(offsets), "_pid")
-    return ranked.withColumn(rank_col, (F.col("_before") + F.col("_pos") + 1).cast("int")).drop(
+    return ranked.withColumn(rank_col, (F.col("_before") + F.col("_pos") + 1).cast(rank_type)).drop(
         "_pid", "_mid", "_pos", "_before"
     )

@@ -49,6 +49,12 @@ def tag_views(videos: DataFrame) -> DataFrame:
     )
 
 
+def tag_daily_views(videos: DataFrame) -> DataFrame:
+    """``(tag, day, view)``: tag views split by publish day."""
+    occurrences = videos.select(F.explode("tag").alias("tag"), day_of("time").alias("day"), "view")
+    return occurrences.groupBy("tag", "day").agg(F.sum("view").cast("bigint").alias("view"))
+
+
 def tag_hotness(videos: DataFrame) -> DataFrame:
     """``(tag, hot)``: weighted engagement without views, summed exactly in
     tenths and converted to double once."""

@@ -33,8 +33,8 @@ from tagpulse.operators import features as FT
 from tagpulse.operators import filters, graph, leaderboards, rollups
 from tagpulse.plans.rollups import DAILY_TOP_CTE_SQL, HOT_TENTHS_SQL
 from tagpulse.sources import crawler_items, gexf, json_lines, results, snapshots
-from tagpulse.sources.crawl_lines import parse_lines, read_line_table, split_parsed
-from tagpulse.sources.video_docs import conform
+from tagpulse.sources.crawl_lines import parse_lines, read_lines, split_parsed
+from tagpulse.sources.video_docs import conform, read_collection
 from tagpulse.streaming import rollups as stream
 
 # --- reference SQL -----------------------------------------------------------------
@@ -51,14 +51,16 @@ BATCH_ROLLUP_JOB_SQL = (
 # --- batch rollups -----------------------------------------------------------------
 
 
-def run_batch_rollups(spark: SparkSession, lines_path: str, out: str, strict: bool = False) -> DataFrame:
+def run_batch_rollups(
+    spark: SparkSession, lines_path: str, out: str, strict: bool = False, format: str = "lines"
+) -> DataFrame:
     """Raw lines to the ``tag_view``, ``tag_hot`` and ``time_view`` tables and
     a ``rejects`` table.  Returns the three tables as ``(result, key, value, tags)``.
 
     The lines are parsed once (the parsed table is persisted for the four
     outputs); tag views and hotness share one aggregation.
     """
-    parsed = parse_lines(read_line_table(spark, lines_path), strict).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(read_lines(spark, lines_path, format), strict).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         split = split_parsed(parsed)
         both = rollups.tag_view_and_hotness(split.videos)
@@ -113,12 +115,17 @@ def run_dashboard(spark: SparkSession, out: str, streaming: bool = False) -> Dat
 # --- tag graph ---------------------------------------------------------------------
 
 
-def run_tag_graph(spark: SparkSession, docs_path: str, out: str, gexf_path: str | None = None) -> DataFrame:
+def run_tag_graph(
+    spark: SparkSession, docs_path: str | None, out: str, gexf_path: str | None = None, format: str = "parquet", **options
+) -> DataFrame:
     """Documents to the graph tables ``statistic``, ``neighbour_count``,
     ``triangle_count``, ``page_rank``, ``single_vertex`` and ``doc_rejects``,
     plus the GEXF file of the 200-tag core subgraph.  Returns the stored rows
-    as ``(result, rank, tag, value)``."""
-    split = conform(spark.read.parquet(docs_path))
+    as ``(result, rank, tag, value)``.
+
+    The documents may be in any Spark data source, named by ``format`` and its
+    ``options``."""
+    split = conform(read_collection(spark, docs_path, format, **options))
     docs = split.videos
     vertices = graph.tag_vertices(docs)
     tags = vertices.select("tag")
@@ -176,12 +183,13 @@ def run_clustering(
     out: str,
     model_path: str | None = None,
     seed: int = C.DEFAULT_SEED,
+    format: str = "lines",
 ) -> DataFrame:
     """Engaged videos to the tables ``cluster_center``, ``cluster_cost``,
     ``tag_rate`` and ``cluster_statistic`` (profile documents), optionally
     storing the model.  Returns one row per non-empty cluster with its
     centre, raw counter sums, size and top tags."""
-    eng = filters.engaged_videos(split_parsed(parse_lines(read_line_table(spark, lines_path))).videos)
+    eng = filters.engaged_videos(split_parsed(parse_lines(read_lines(spark, lines_path, format))).videos)
     totals_df = materialize(FT.counter_totals(eng))
     row = totals_df.collect()[0]
     totals = FT.CounterTotals(tuple(int(row[c]) for c in COUNTERS), int(row["total"]))
@@ -229,12 +237,12 @@ def run_crawl_ingest(spark: SparkSession, meta_path: str, stats_path: str, store
     return stored.select(F.get_json_object("value", "$.av_num").cast("bigint").alias("av_num"), F.col("value").alias("line"))
 
 
-def run_bulk_normalize(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
+def run_bulk_normalize(spark: SparkSession, lines_path: str, out: str, format: str = "lines") -> DataFrame:
     """Filter, parse and rewrite raw lines in one pass: a new version of the
     store holds ``status=accepted`` (the eleven typed fields) and
     ``status=rejected`` (the raw lines with the failed rule).  Returns the
     accepted records as stored."""
-    parsed = parse_lines(read_line_table(spark, lines_path))
+    parsed = parse_lines(read_lines(spark, lines_path, format))
     accepted = F.col("error").isNull()
     combined = parsed.select(
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
@@ -354,7 +362,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True)
     p.add_argument("--strict", action="store_true")
     p = sub.add_parser("tag-graph")
-    p.add_argument("--docs", required=True)
+    p.add_argument("--docs")
     p.add_argument("--out", required=True)
     p.add_argument("--gexf")
     p = sub.add_parser("clustering")
@@ -386,19 +394,25 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--trigger", default=stream.DEFAULT_TRIGGER, help="interval, or 'once' to drain and stop")
     p.add_argument("--format", default="lines", choices=["lines", "text"])
+    for name in ("batch-rollups", "clustering", "bulk-normalize"):
+        sub.choices[name].add_argument("--format", default="lines", choices=["lines", "text"])
+    sub.choices["tag-graph"].add_argument("--format", default="parquet", help="any Spark data source")
+    sub.choices["tag-graph"].add_argument("--option", action="append", default=[], help="name=value, for the source")
     args = parser.parse_args(argv)
 
     spark = _session(f"tagpulse-{args.job}")
     if args.job == "batch-rollups":
-        df = run_batch_rollups(spark, args.lines, args.out, args.strict)
+        df = run_batch_rollups(spark, args.lines, args.out, args.strict, args.format)
     elif args.job == "tag-graph":
-        df = run_tag_graph(spark, args.docs, args.out, args.gexf)
+        df = run_tag_graph(
+            spark, args.docs, args.out, args.gexf, args.format, **dict(o.split("=", 1) for o in args.option)
+        )
     elif args.job == "clustering":
-        df = run_clustering(spark, args.lines, args.bands, args.out, args.model, args.seed)
+        df = run_clustering(spark, args.lines, args.bands, args.out, args.model, args.seed, args.format)
     elif args.job == "crawl-ingest":
         df = run_crawl_ingest(spark, args.meta, args.stats, args.store, args.out)
     elif args.job == "bulk-normalize":
-        df = run_bulk_normalize(spark, args.lines, args.out)
+        df = run_bulk_normalize(spark, args.lines, args.out, args.format)
     elif args.job == "replay-export":
         df = run_replay_export(spark, args.docs, args.out, args.start, args.step, args.buckets)
     elif args.job == "dashboard":

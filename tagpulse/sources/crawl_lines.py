@@ -29,22 +29,23 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines text files; ``line_no`` is not known for plain text.
-
-    Line endings are split on ``\\n`` only, so a trailing ``\\r`` stays part of
-    the value, as the parser allows.
-    """
-    return (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            "value",
+    """Read a folder of JSON Lines text files; ``line_no`` is not known for
+    plain text.  A line ends at a line feed, a carriage return or both."""
+    return spread(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "value"
         )
     )
 
 
+def read_lines(spark: SparkSession, path: str, format: str = "lines") -> DataFrame:
+    """Raw lines from a line table (``lines``) or from text files (``text``)."""
+    readers = {"lines": read_line_table, "text": read_text_lines}
+    if format not in readers:
+        raise ValueError("format must be 'lines' or 'text'")
+    return readers[format](spark, path)
+
+
 def drop_short_lines(lines: DataFrame, max_len: int = SHORT_LINE_LIMIT) -> DataFrame:
     """Keep lines longer than ``max_len`` characters (Unicode characters of
     the raw value, trailing white space included); the only check before
@@ -104,8 +105,3 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines longer than ten characters that fail the acceptance rules,
     copied unchanged, with the failed rule in ``error``."""
     return split_parsed(parse_lines(lines)).rejects
-
-
-def read_videos(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Video records from a line table at ``path``."""
-    return parse_videos(read_line_table(spark, path), strict)

@@ -8,17 +8,25 @@ read through its Spark connector with :func:`read_collection`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.records import COUNTERS, RECORD_FIELDS
+from tagpulse.functions.records import COUNTERS, RECORD_FIELDS, RECORD_SCHEMA
 from tagpulse.sources.crawl_lines import ParsedLines
 
 
 def read_collection(spark: SparkSession, path: str | None = None, format: str = "parquet", **options) -> DataFrame:
-    """Read a document collection with any Spark data source format."""
+    """Read a document collection with any Spark data source format.
+
+    Sources that infer their columns leave out a field that no document has;
+    it is added as null.
+    """
     reader = spark.read.format(format).options(**options)
-    return reader.load(path) if path is not None else reader.load()
+    docs = reader.load(path) if path is not None else reader.load()
+    missing = [f for f in RECORD_SCHEMA.fields if f.name not in docs.columns]
+    return docs.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing}) if missing else docs
 
 
 def _problem() -> F.Column:
@@ -29,12 +37,12 @@ def _problem() -> F.Column:
     )
 
 
-def conform(docs: DataFrame) -> ParsedLines:
+def conform(docs: DataFrame, keep: Sequence[str] = ()) -> ParsedLines:
     """Split documents into conformed video records and rejected documents.
 
     A document is accepted when its tag list is not null, holds no null
     element and its time is not null.  Null counters read as 0; title, time
-    and tags are copied unchanged.  Rejects keep every original column plus
+    and tags are copied unchanged, and so are the further columns ``keep``.  Rejects keep every original column plus
     ``error``.
     """
     checked = docs.withColumn("error", _problem())
@@ -44,9 +52,10 @@ def conform(docs: DataFrame) -> ParsedLines:
         *[F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c) for c in COUNTERS],
         F.col("time").cast("string").alias("time"),
         F.col("tag").cast("array<string>").alias("tag"),
+        *keep,
     )
     rejects = checked.where(F.col("error").isNotNull())
-    return ParsedLines(accepted.select(*RECORD_FIELDS), rejects)
+    return ParsedLines(accepted, rejects)
 
 
 def conform_video_docs(docs: DataFrame) -> DataFrame:

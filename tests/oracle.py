@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import duckdb
@@ -41,6 +42,9 @@ def _norm(v, digits: int):
             return 0.0
         mag = math.floor(math.log10(abs(v)))
         return round(v, digits - 1 - mag)
+    if isinstance(v, datetime) and v.tzinfo:
+        # Spark returns instants in local time without a zone
+        return v.astimezone().replace(tzinfo=None)
     if isinstance(v, Decimal):
         return _norm(float(v), digits)
     if isinstance(v, int) and not isinstance(v, bool):
