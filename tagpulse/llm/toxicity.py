@@ -196,14 +196,27 @@ def learn_insults(sample: DataFrame, sizes: dict[int, int]) -> list[str]:
     return [row["term"] for row in rows]
 
 
-def _fit(counts: np.ndarray, toxic: np.ndarray, ridge: float = 0.5) -> np.ndarray:
-    """Logistic regression by Newton steps, drawn towards the starting weights."""
+def _fit(counts: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray, ridge: float = 0.5) -> np.ndarray:
+    """Logistic regression by Newton steps, drawn towards the starting weights.
+
+    Each text counts as often as the number of texts that it stands for.
+    """
     prior = np.array([*FINDINGS.values(), BIAS])
     x, weights = _inputs(counts), prior.copy()
-    for _ in range(30):
+
+    def loss(w: np.ndarray) -> float:
+        return stands_for @ (np.logaddexp(0, x @ w) - toxic * (x @ w)) + ridge / 2 * ((w - prior) ** 2).sum()
+
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -500, 500)))
-        slope = x.T @ (toxic - p) - ridge * (weights - prior)
-        weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(prior)), slope)
+        slope = x.T @ (stands_for * (toxic - p)) - ridge * (weights - prior)
+        step = np.linalg.solve((x * (stands_for * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(prior)), slope)
+        # a full step from where the scores are all near 0 or 1 leads too far
+        while loss(weights + step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights += step
+        if np.abs(step).max() <= 1e-9:
+            break
     return weights
 
 
@@ -211,9 +224,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     """Learn insults and weights from ``labels(doc_id, toxic)``.
 
     At most ``sample_docs`` labelled documents of each class are used, those
-    of up to ``SAMPLE_CHARS`` characters.
+    of up to ``SAMPLE_CHARS`` characters.  They are weighted by the share of
+    their class that was taken, so scores follow the real mix of the classes.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     chosen = sample_per_class(known, "toxic", sample_docs)
     sample = (
         docs.select("doc_id", "text")
@@ -230,7 +245,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     rows = sorted(_counted(sample, ["doc_id", "toxic"], lexicon).collect())
     sample.unpersist()
     counts = np.array([r["counts"] for r in rows], float).reshape(len(rows), len(FINDINGS))
-    return Grammar(lexicon, _fit(counts, np.array([r["toxic"] for r in rows], float)))
+    stands_for = np.array([max(1.0, totals[r["toxic"]] / sample_docs) for r in rows])
+    return Grammar(lexicon, _fit(counts, np.array([r["toxic"] for r in rows], float), stands_for))
 
 
 def _counted(docs: DataFrame, columns: list[str], lexicon: Lexicon) -> DataFrame:

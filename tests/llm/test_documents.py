@@ -167,6 +167,16 @@ def test_models_on_held_out_rows(labelled, odd, nothing):
     assert toxicity.score(nothing, grammar).count() == 0
 
 
+def test_toxicity_sample_keeps_the_mix_of_classes(spark):
+    # a quarter of the texts with a threat are toxic, whatever the sample's size
+    rows = [(i, "They will destroy it." if i % 10 < 4 else "A quiet day.", int(i % 10 == 0)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for sample_docs in (2000, 100):
+        grammar = toxicity.train(docs, docs, sample_docs)
+        threat = toxicity.score(docs.where("doc_id = 1"), grammar).first()["score"]
+        assert abs(threat - 0.25) < 0.1, sample_docs
+
+
 def test_grammar_tells_denied_and_aimed_insults():
     lexicon = toxicity.Lexicon({"fool": toxicity.INSULT, "you": toxicity.TARGET, "not": toxicity.NEGATION})
     names = list(toxicity.FINDINGS)
