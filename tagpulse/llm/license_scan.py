@@ -1,10 +1,10 @@
 """Finding licence texts by the Dice coefficient over word bigrams.
 
-Every line of a document, and a document of several lines as a whole, is
-normalised and compared with licence templates.  Two texts can only reach a
-given coefficient if their sizes are close, so a template meets only the
-passages whose number of bigrams lies within its bounds.  Documents that lack
-the words which every match must have are left out before that.
+A document is normalised to one run of words, whatever its line breaks, and
+any part of it can match a licence template.  A template first meets the
+documents that have enough of its bigrams anywhere.  There, the best passage
+from each of the template's bigrams on is found.  Documents that lack the
+words which every match must have are left out before that.
 """
 
 from __future__ import annotations
@@ -59,30 +59,66 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(normal: Column) -> Column:
-    """The distinct pairs of neighbouring words in ``normal``, a column of
-    words joined by single spaces."""
+    """The pairs of neighbouring words in ``normal``, a column of words joined
+    by single spaces."""
     words = F.split(normal, " ")
-    return F.array_distinct(
-        F.zip_with(
-            F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-            F.slice(words, 2, F.size(words)),
-            lambda a, b: F.concat_ws(" ", a, b),
-        )
+    return F.zip_with(
+        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+        F.slice(words, 2, F.size(words)),
+        lambda a, b: F.concat_ws(" ", a, b),
     )
 
 
 def template_table(like: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per template and number of bigrams that a match can have.
+    """``(license, template, least, most)``: each template's distinct bigrams
+    and the bounds of a match.
 
     A coefficient of ``t`` between sets of ``a`` and ``b`` elements needs
-    ``b`` between ``a * t / (2 - t)`` and ``a * (2 - t) / t``.
+    ``b`` between ``a * t / (2 - t)`` and ``a * (2 - t) / t``, and at least
+    the former number in common.
     """
-    spark = like.sparkSession
-    texts = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(templates)], "k int, license string, text string")
-    sized = texts.select("k", "license", _bigrams(_words(F.col("text"))).alias("template"))
+    texts = like.sparkSession.createDataFrame(list(templates), "license string, text string")
+    sized = texts.select("license", F.array_distinct(_bigrams(_words(F.col("text")))).alias("template"))
     least, most = F.size("template") * threshold / (2 - threshold), F.size("template") * (2 - threshold) / threshold
-    sizes = F.sequence(F.ceil(least - 1e-9).cast("int"), F.floor(most + 1e-9).cast("int"))
-    return sized.withColumn("n_bigrams", F.explode(sizes))
+    return sized.withColumn("least", F.ceil(least - 1e-9).cast("int")).withColumn("most", F.floor(most + 1e-9).cast("int"))
+
+
+def _best_passages(bigrams: Column, template: Column, least: Column, most: Column) -> Column:
+    """``(at, similarity)`` of the best passage from each of the template's
+    bigrams on, where one has ``least`` of them.
+
+    A passage that begins with a bigram it has again later is no better than
+    the one without its beginning, so it ends before that.  Its distinct
+    bigrams in order are then the beginnings of one array.
+    """
+
+    def distinct_from(at: Column) -> Column:
+        again = F.array_position(F.slice(bigrams, at + 1, F.size(bigrams)), F.get(bigrams, at - 1))
+        length = F.when(again > 0, again.cast("int")).otherwise(F.size(bigrams))
+        return F.slice(F.array_distinct(F.slice(bigrams, at, length)), 1, most)
+
+    def longer(acc: Column, hit: Column) -> Column:
+        n, common = acc["n"] + 1, acc["common"] + hit
+        return F.struct(
+            n.alias("n"),
+            common.alias("common"),
+            F.greatest(acc["best"], 2 * common / (n + F.size(template))).alias("best"),
+        )
+
+    def best(found: Column) -> Column:
+        return F.aggregate(
+            found,
+            F.struct(F.lit(0).alias("n"), F.lit(0).alias("common"), F.lit(0.0).alias("best")),
+            lambda acc, pair: longer(acc, F.array_contains(template, pair).cast("int")),
+            lambda acc: acc["best"],
+        )
+
+    starts = F.filter(
+        F.transform(bigrams, lambda pair, i: F.when(F.array_contains(template, pair), i + 1)), lambda at: at.isNotNull()
+    )
+    runs = F.transform(starts, lambda at: F.struct(at.alias("at"), distinct_from(at).alias("found")))
+    enough = F.filter(runs, lambda run: F.size(F.array_intersect(run["found"], template)) >= least)
+    return F.transform(enough, lambda run: F.struct(run["at"].alias("at"), best(run["found"]).alias("similarity")))
 
 
 def needed_words(templates=TEMPLATES, threshold: float = THRESHOLD) -> list[str]:
@@ -104,26 +140,34 @@ def needed_words(templates=TEMPLATES, threshold: float = THRESHOLD) -> list[str]
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, license, similarity, n_passages)`` for ``docs(doc_id, text)``.
 
-    One row per document and licence found, with the highest coefficient and
-    the number of passages that reach ``threshold``.  Documents without a
-    licence, null and empty texts give no rows; rows repeated in ``docs``
-    count as one document's passages.  Other columns are ignored.
+    One row per document and licence found, with the highest coefficient of
+    any run of words and the number of separate passages that reach
+    ``threshold``.  Documents without a licence, null and empty texts give no
+    rows; rows repeated in ``docs`` count as one document's passages.  Other
+    columns are ignored.
     """
-    lines = F.split("text", "\n")
-    passages = F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)
     needed = "|".join(needed_words(templates, threshold))
+    passages = _best_passages(*map(F.col, ("bigrams", "template", "least", "most")))
+    # passages that begin closer together than a match is long are the same one
+    separate = F.aggregate(
+        "passages",
+        F.struct((-F.col("least")).alias("last"), F.lit(0).alias("n")),
+        lambda acc, p: F.when(
+            p["at"] >= acc["last"] + F.col("least"), F.struct(p["at"].alias("last"), (acc["n"] + 1).alias("n"))
+        ).otherwise(acc),
+        lambda acc: acc["n"],
+    )
     return (
         docs.where(F.rlike("text", F.lit(f"(?i)(?<![\\p{{L}}\\p{{N}}])(?:{needed})")))
-        .select("doc_id", F.explode_outer(passages).alias("passage"))
-        .select("doc_id", _words(F.col("passage")).alias("normal"))
+        .select("doc_id", _words(F.col("text")).alias("normal"))
         .select("doc_id", _bigrams(F.col("normal")).alias("bigrams"))
-        .withColumn("n_bigrams", F.size("bigrams"))
-        .join(F.broadcast(template_table(docs, templates, threshold)), "n_bigrams")
-        .withColumn(
-            "similarity",
-            2 * F.size(F.array_intersect("bigrams", "template")) / (F.col("n_bigrams") + F.size("template")),
+        .join(
+            F.broadcast(template_table(docs, templates, threshold)),
+            F.size(F.array_intersect("bigrams", "template")) >= F.col("least"),
         )
-        .where(F.col("similarity") >= threshold)
+        .select("doc_id", "license", "least", F.filter(passages, lambda p: p["similarity"] >= threshold).alias("passages"))
+        .where(F.size("passages") > 0)
+        .select("doc_id", "license", F.array_max(F.col("passages.similarity")).alias("similarity"), separate.alias("n"))
         .groupBy("doc_id", "license")
-        .agg(F.max("similarity").alias("similarity"), F.count(F.lit(1)).alias("n_passages"))
+        .agg(F.max("similarity").alias("similarity"), F.sum("n").alias("n_passages"))
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -190,3 +191,38 @@ def test_licences(spark, odd):
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["license"], r["similarity"]) for r in found} == {(1, "MIT", 1.0), (2, "MIT", 1.0)}
     assert license_scan.scan_licenses(odd).count() == 0
+
+
+def test_licences_across_and_inside_lines(spark):
+    apache, mit = license_scan.TEMPLATES[1][1], license_scan.TEMPLATES[4][1]
+    wrapped = "Copyright (c) the authors\n\n" + textwrap.fill(mit, 70) + "\n\nThe above copyright notice shall be included."
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file.\n'
+    rows = [
+        (1, wrapped),
+        (2, header + textwrap.indent(textwrap.fill(apache, 70), "# ")),
+        (3, "Our tools are free. Released under the MIT License. Have fun with them."),
+        (4, f"{wrapped}\n{wrapped}"),
+        (5, " ".join(mit.split()[:40])),
+    ]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, "MIT", 1.0, 1), (2, "Apache-2.0", 1.0, 2), (3, "MIT", 1.0, 1), (4, "MIT", 1.0, 2)}
+
+
+def test_best_licence_passage_equals_brute_force(spark):
+    pick = random.Random(8)
+    template = [pick.choice("abcdefgh") for _ in range(14)]
+    texts = []
+    for _ in range(150):
+        words = list(template)
+        for _ in range(pick.randrange(4)):
+            words[pick.randrange(14)] = pick.choice("abcdxyz")
+        texts.append([*pick.choices("abcx", k=pick.randrange(6)), *words, *pick.choices("abcx", k=pick.randrange(6))])
+    wanted, truth = set(zip(template, template[1:])), {}
+    for doc_id, words in enumerate(texts):
+        runs = [set(zip(words[a:b], words[a + 1 : b])) for b in range(len(words) + 1) for a in range(b)]
+        best = max(2 * len(run & wanted) / (len(run) + len(wanted)) for run in runs)
+        if best >= 0.8:
+            truth[doc_id] = pytest.approx(best)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = license_scan.scan_licenses(docs, [("T", " ".join(template))], 0.8).collect()
+    assert 20 < len(truth) < 150 and {r["doc_id"]: r["similarity"] for r in found} == truth
