@@ -15,6 +15,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tagpulse.llm import byte_bpe, jaccard_join, language_id, license_scan, ngram_quality, packing
 from tagpulse.llm import pairwise_quality, toxicity
 
@@ -119,6 +120,37 @@ def test_jaccard_join_loses_no_link(spark, words, threshold):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_stays_of_each_group(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [
+        (None, "a text without an id"),
+        (None, "another text without an id"),
+        (3, "one text twice under one id"),
+        (3, "one text twice under one id"),
+        (4, "two texts under one id, the first"),
+        (4, "and here is the second of them"),
+        (None, long),
+        (9, long + " more"),
+        (7, long),
+        (None, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    wanted = [rows[k] for k in (0, 1, 2, 4, 5, 8, 9)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(wanted, key=str)
+
+
+def test_pipeline_packs_rows_without_an_id(spark, tokenizer_dir, scratch_dir):
+    texts = [f"{name} likes to read long books about the sea and its ships" for name in ("Ada", "Bo", "Cleo", "Dan")]
+    ids = [None, 1, 1, 2]
+    docs = [(i, f"{t} {k} " + " ".join(f"{w}{k}" for w in t.split()), "en") for k, (i, t) in enumerate(zip(ids, texts))]
+    spark.createDataFrame([*docs, docs[1]], "doc_id long, text string, lang string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir).collect()
+    assert sorted(str(r["doc_id"]) for r in packed) == ["1", "1", "2", "None"]
+
+
 def test_base_counts_equal_brute_force(odd, nothing):
     for row in ngram_quality.base_counts(odd).collect():
         text = ODD[row["doc_id"]] or ""
