@@ -87,7 +87,9 @@ def _band_signatures(elements: np.ndarray, sums: np.ndarray, band: int, shape: t
     filled = sizes[:, choices].sum(axis=2) > 0
     empty = int(np.count_nonzero(~filled.all(axis=1)))
     if empty > spare:
-        return chosen.ravel(), spare + 1
+        # a similar set with fewer empty groups leaves out their signatures, but
+        # those are ``spare`` at most, so one in common is sure
+        return chosen.ravel(), 1
     return chosen[filled], spare + 1 - empty
 
 

@@ -17,7 +17,7 @@ import pytest
 
 import corpus_pipeline
 from tagpulse.llm import byte_bpe, jaccard_join, language_id, license_scan, ngram_quality, packing
-from tagpulse.llm import pairwise_quality, toxicity
+from tagpulse.llm import pairwise_quality, signatures, toxicity
 
 ODD = [None, "", " \n\t", "a", "Ünïcode ½ 日本語", "x " * 3000, "a b c d e a b c d e", "<|endoftext|>", "same text", "same text"]
 # The extra columns have names that operators use for their own results.
@@ -120,6 +120,14 @@ def test_jaccard_join_loses_no_link(spark, words, threshold):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_short_sets_share_enough_signatures():
+    pick = np.random.default_rng(4)
+    for _ in range(2000):
+        longer = pick.integers(0, 1 << 63, 5, np.uint64)
+        (first, least), (second, other) = (signatures.signatures(np.sort(s), 0.8) for s in (longer, longer[:4]))
+        assert len(np.intersect1d(first, second)) >= max(least, other)
+
+
 def test_one_row_stays_of_each_group(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [
