@@ -16,8 +16,10 @@ import pyarrow as pa
 
 from tagpulse.llm.shingles import SPACE
 
-# Pieces that one worker process remembers at a time.
-REMEMBERED = 250_000
+# Bytes that the pieces which one worker process remembers may take, and what
+# each takes besides its text and ids.
+REMEMBERED = 32 << 20
+OVERHEAD = 180
 
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[list((ascii_letters + digits).encode())] = True
@@ -79,18 +81,23 @@ def _strings(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
 
 class PieceIds:
     """Ids of texts by ``encode``, a function that gives each piece's ids as
-    little-endian 32-bit numbers."""
+    little-endian 32-bit numbers.  ``cut`` divides texts into pieces."""
 
     def __init__(
-        self, encode: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED
+        self,
+        encode: Callable[[list[str]], Iterable[bytes]],
+        remembered: int = REMEMBERED,
+        cut: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] = cut,
     ) -> None:
         self.encode = encode
         self.remembered = remembered
+        self.cut = cut
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def ids(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, firsts)``: text ``i`` has ``ids[firsts[i]:firsts[i + 1]]``."""
-        bounds, firsts = cut(offsets, data)
+        bounds, firsts = self.cut(offsets, data)
         if not len(data):
             return np.zeros(0, "<u4"), np.zeros(len(offsets), np.int64)
         coded = _strings(bounds, data).dictionary_encode()
@@ -102,14 +109,15 @@ class PieceIds:
     def learn(self, offsets: np.ndarray, data: np.ndarray) -> None:
         """Work out all new pieces of these texts together."""
         if len(data):
-            self._encoded(_strings(cut(offsets, data)[0], data).unique().to_pylist())
+            self._encoded(_strings(self.cut(offsets, data)[0], data).unique().to_pylist())
 
     def _encoded(self, pieces: list[str]) -> list[bytes]:
         known = self.known
         new = [p for p in pieces if p not in known]
-        if new and len(known) + len(new) > self.remembered:
+        if new and self.size > self.remembered:
             known.clear()
-            new = pieces
+            self.size, new = 0, pieces
         for piece, ids in zip(new, self.encode(new)):
             known[piece] = ids
+            self.size += len(piece) + len(ids) + OVERHEAD
         return [known[p] for p in pieces]

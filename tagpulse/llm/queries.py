@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm import (
+    alignment,
     byte_bpe,
+    hard_negatives,
     jaccard_join,
     language_id,
     license_scan,
+    mixing,
     ngram_quality,
     packing,
     pairwise_quality,
@@ -116,3 +119,26 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence texts found in the documents."""
     return license_scan.scan_licenses(read_table(spark, root, "documents"))
+
+
+# Weights of the sources in the mix, in turn.
+SOURCE_WEIGHTS = (3, 1, 2)
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.  Every seventh vector
+    counts as one of the next label, so that classes overlap."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, root, "embeddings").withColumn("label", label)
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document go into a mix of the sources."""
+    mix = mixing.mix(read_table(spark, root, "documents"), SOURCE_WEIGHTS)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, grouped and linked."""
+    return alignment.score_alignment(read_table(spark, root, "documents"))
