@@ -32,7 +32,7 @@ PATTERN = (
 )
 # Texts are encoded in slices of about this many bytes, ids decoded in slices
 # of about a third as many.
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -165,8 +165,8 @@ def merge_all(tokens: list[bytes], table: MergeTable) -> tuple[np.ndarray, np.nd
     return part[kept].astype("<u4"), np.cumsum(kept)[borders]
 
 
-class ByteBpe:
-    """Encoder and decoder for the rank file at ``path``."""
+class Encoder:
+    """Encoder for the rank file at ``path``."""
 
     def __init__(self, path: str) -> None:
         import regex
@@ -174,11 +174,6 @@ class ByteBpe:
         self.ranks = read_ranks(path)
         self.table = MergeTable(self.ranks)
         self.matches = regex.compile(PATTERN).findall
-        tokens = [b""] * self.table.size
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.token_sizes = np.array([len(t) for t in tokens], np.int64)
         self.pieces = PieceIds(self.encode)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -196,14 +191,25 @@ class ByteBpe:
         return (b"".join(map(coded.__getitem__, own)) for own in matches)
 
 
-_opened: dict[str, ByteBpe] = {}
+class TokenBytes:
+    """The bytes of every token of the rank file at ``path``, all that
+    decoding needs."""
+
+    def __init__(self, path: str) -> None:
+        by_rank = {rank: token for token, rank in read_ranks(path).items()}
+        tokens = [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+
+
+_opened: dict[tuple[type, str], Encoder | TokenBytes] = {}
 
 
-def open_byte_bpe(path: str) -> ByteBpe:
-    """The coder for ``path``, opened once per worker process."""
-    if path not in _opened:
-        _opened[path] = ByteBpe(path)
-    return _opened[path]
+def open_coder(kind: type, path: str) -> Encoder | TokenBytes:
+    """The encoder or the token bytes for ``path``, opened once per worker process."""
+    if (kind, path) not in _opened:
+        _opened[kind, path] = kind(path)
+    return _opened[kind, path]
 
 
 def _rank_path(tokenizer_dir: str | None) -> str:
@@ -219,7 +225,7 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     path = _rank_path(tokenizer_dir)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = open_byte_bpe(path)
+        coder = open_coder(Encoder, path)
         for batch in batches:
             doc_ids = batch.column("doc_id")
             offsets, data = text_bytes(batch.column("text"))
@@ -241,13 +247,13 @@ def decode_documents(coded: DataFrame, tokenizer_dir: str | None = None) -> Data
     path = _rank_path(tokenizer_dir)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = open_byte_bpe(path)
+        tokens = open_coder(TokenBytes, path)
         for batch in batches:
             lists = batch.column("ids")
             ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
             ids = lists.flatten().to_numpy()
             for a, b in slices(ends, SLICE // 3):
-                own, at = gather(coder.token_bytes, coder.token_sizes, ids[ends[a] : ends[b]])
+                own, at = gather(tokens.data, tokens.sizes, ids[ends[a] : ends[b]])
                 texts = pa.BinaryArray.from_buffers(
                     pa.binary(), b - a, [None, pa.py_buffer(at[ends[a : b + 1] - ends[a]].astype(np.int32)), pa.py_buffer(own)]
                 )

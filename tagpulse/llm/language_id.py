@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.batches import carried_schema, slices, text_bytes
-from tagpulse.llm.samples import sample_per_class
+from tagpulse.llm.samples import MOST_CLASSES, sample_per_class
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -140,22 +140,18 @@ def _has_letter(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     return found
 
 
-def train(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS) -> PartialMatching:
-    """Fit the models on ``labelled(doc_id, text, lang)``.
+def train(
+    labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS, most_languages: int = MOST_CLASSES
+) -> PartialMatching:
+    """Fit the models on ``labelled(text, lang)``.
 
-    At most ``docs_per_language`` documents of each language are used, and
-    of them those of up to ``SAMPLE_CHARS`` characters, so that the models
-    have the same size for a corpus of any size.
+    At most ``docs_per_language`` different texts of each language are used,
+    those of up to ``sample_chars`` characters, and at most ``most_languages``
+    languages, the most frequent ones.  So the models have the same size for a
+    corpus of any size.
     """
-    keys = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = sample_per_class(keys, "lang", docs_per_language).select("doc_id")
-    rows = (
-        labelled.join(F.broadcast(chosen), "doc_id")
-        .where(F.length("text") <= SAMPLE_CHARS)
-        .select("lang", "text")
-        .orderBy("lang", "text")
-        .collect()
-    )
+    known = labelled.select("lang", "text").where(F.col("lang").isNotNull() & (F.length("text") <= sample_chars))
+    rows = sample_per_class(known, "lang", docs_per_language, "text", most_languages).orderBy("lang", "text").collect()
     texts: dict[str, list[bytes]] = {}
     for row in rows:
         texts.setdefault(row["lang"], []).append(row["text"].encode())

@@ -20,8 +20,6 @@ BUCKETS = 10_000
 # Least mean log-likelihood ratio, in nats, of a document that is kept.
 THRESHOLD = -0.05
 WINDOW = 5
-# Trusted documents that the target counts are taken from, at most.
-TRUSTED_DOCS = 20_000
 
 SPACE = "[\\x20\\x09-\\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
@@ -112,26 +110,18 @@ def base_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, trusted_docs: int = TRUSTED_DOCS) -> list[float]:
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """The log-likelihood ratio of every bucket, trusted against all documents.
 
     The corpus counts cover every row of ``docs(doc_id, text)``, the target
-    counts at most ``trusted_docs`` documents with an id in
-    ``trusted(doc_id)``, chosen by a hash.  Each bucket counts once more than
-    seen.  Only one row per bucket reaches the driver.
+    counts all those with an id in ``trusted(doc_id)``.  Each bucket counts
+    once more than seen.  Only one row per bucket reaches the driver.
     """
-    chosen = (
-        trusted.where("doc_id is not null")
-        .select("doc_id")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(trusted_docs)
-        .withColumn("_trusted", F.lit(1))
-    )
+    chosen = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("_trusted", F.lit(1))
     counts = (
         docs.select("doc_id", words_of(F.col("text")).alias("words"))
         .select("doc_id", _buckets(F.col("words")).alias("_buckets"))
-        .join(F.broadcast(chosen), "doc_id", "left")
+        .join(chosen, "doc_id", "left")
         # the outer form infers no filter on the array, which would be pushed
         # below the projections and work out the words anew for each n-gram
         .select("_trusted", F.explode_outer("_buckets").alias("bucket"))

@@ -11,7 +11,7 @@ joining the messages' text in that order gives the rendered dialogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
@@ -19,6 +19,12 @@ UNNAMED = "unnamed"
 START, STOP = "<|im_start|>", "<|im_end|>"
 
 
+def _inert(text: Column | str) -> Column:
+    """``text`` with its own start and stop marks broken up by a space, so that
+    a message can't begin or end a turn."""
+    return F.regexp_replace(text, r"<(?=\|im_(?:start|end)\|>)", "< ")
+
+
 def render_perspectives(messages: DataFrame) -> DataFrame:
     """Render ``messages(conv_id, turn, role, text)`` for every participant.
 
@@ -31,12 +37,13 @@ def render_perspectives(messages: DataFrame) -> DataFrame:
     the same for all; a conversation with system messages alone gives no
     rows.  A null or blank role is the participant ``unnamed``, a null text
     is empty.  Equal turns follow each other by ``source_role`` and text, and
-    repeated rows are repeated.  Rows without a ``conv_id`` are left out.
+    repeated rows are repeated.  Start and stop marks inside a text or a name
+    are broken up by a space, and white space in a name becomes one.  Rows without a ``conv_id`` are left out.
     Other columns are ignored.
     """
     role = F.coalesce(F.nullif(F.btrim("role"), F.lit("")), F.lit(UNNAMED))
     own = messages.where("conv_id is not null").select(
-        "conv_id", "turn", role.alias("source_role"), F.coalesce("text", F.lit("")).alias("_text")
+        "conv_id", "turn", role.alias("source_role"), F.coalesce(_inert("text"), F.lit("")).alias("_text")
     )
     speakers = (
         own.where(F.col("source_role") != SYSTEM).select("conv_id", F.col("source_role").alias("speaker")).distinct()
@@ -49,7 +56,7 @@ def render_perspectives(messages: DataFrame) -> DataFrame:
     )
     named = seen.withColumn("name", F.when(F.col("role") == "user", F.col("source_role")))
     head = F.concat(
-        F.lit(START), "role", F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("\n")
+        F.lit(START), "role", F.coalesce(F.concat(F.lit(" name="), _inert(F.regexp_replace("name", r"\s+", " "))), F.lit("")), F.lit("\n")
     )
     trained = F.col("role") == "assistant"
     return named.select(

@@ -14,12 +14,15 @@ from string import ascii_letters, digits, punctuation
 import numpy as np
 import pyarrow as pa
 
+from tagpulse.llm.batches import slices
 from tagpulse.llm.shingles import SPACE
 
 # Bytes that the pieces which one worker process remembers may take, and what
 # each takes besides its text and ids.
 REMEMBERED = 32 << 20
 OVERHEAD = 180
+# Texts are cut in slices of about this many bytes when only their pieces matter.
+CUT_BYTES = 2 << 20
 
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[list((ascii_letters + digits).encode())] = True
@@ -108,8 +111,13 @@ class PieceIds:
 
     def learn(self, offsets: np.ndarray, data: np.ndarray) -> None:
         """Work out all new pieces of these texts together."""
-        if len(data):
-            self._encoded(_strings(self.cut(offsets, data)[0], data).unique().to_pylist())
+        found = []
+        for a, b in slices(offsets, CUT_BYTES):
+            own = data[offsets[a] : offsets[b]]
+            if len(own):
+                found.append(_strings(self.cut(offsets[a : b + 1] - offsets[a], own)[0], own).unique())
+        if found:
+            self._encoded(pa.chunked_array(found).unique().to_pylist())
 
     def _encoded(self, pieces: list[str]) -> list[bytes]:
         known = self.known

@@ -17,16 +17,19 @@ def fold(doc_id: Column | str, folds: int) -> Column:
     return F.crc32(F.encode(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id, "UTF-8")) % folds
 
 
-def sample_per_class(labelled: DataFrame, column: str, k: int, most_classes: int = MOST_CLASSES) -> DataFrame:
-    """At most ``k`` rows of each of the most frequent classes in ``column``,
-    chosen by a hash of ``doc_id``.
-
-    The choice doesn't depend on how the rows are partitioned.  A first cut
-    by the hash leaves about twice as many rows as needed, so ranking them
-    stays cheap however many there are.
+def sample_per_class(
+    labelled: DataFrame, column: str, k: int, key: str = "doc_id", most_classes: int = MOST_CLASSES
+) -> DataFrame:
+    """One row for each of at most ``k`` values of ``key``, in each of the most
+    frequent classes in ``column``.
+
+    The values with the lowest hashes are chosen, so the choice doesn't depend
+    on how the rows are partitioned.  Rows that repeat a value count once; a
+    class always gives ``k`` rows if it has so many values.
     """
-    sizes = labelled.groupBy(column).count().orderBy(F.desc("count"), column).limit(most_classes)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    near = labelled.join(F.broadcast(sizes), column).where(place * F.col("count") < 2 * k + 100)
-    order = [place, F.col("doc_id")]
-    return top_k_per_group(near.drop("count"), [column], order, k, "_rank").drop("_rank")
+    sizes = labelled.groupBy(column).count().orderBy(F.desc("count"), column).limit(most_classes).select(column)
+    placed = labelled.join(F.broadcast(sizes), column).withColumn("_place", F.xxhash64(key))
+    lowest = top_k_per_group(placed.select(column, "_place").distinct(), [column], [F.col("_place")], k, "_rank")
+    last = lowest.groupBy(column).agg(F.max("_place").alias("_last"))
+    near = placed.join(F.broadcast(last), column).where(F.col("_place") <= F.col("_last"))
+    return near.dropDuplicates([column, "_place"]).drop("_place", "_last")

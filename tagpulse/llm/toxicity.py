@@ -130,7 +130,11 @@ def findings(text: str, lexicon: Lexicon) -> list[int]:
     counts = dict.fromkeys(FINDINGS, 0)
     words = text.lower().split()
     starts = lexicon.by_start
-    hits = [i for i, w in enumerate(words) if w[:4] in starts or w[0] in AROUND or w[-1] in AROUND and len(w) < 6]
+    hits = [
+        i
+        for i, w in enumerate(words)
+        if w[:4] in starts or (w[0] in AROUND or w[-1] in AROUND) and w.strip(AROUND)[:4] in starts
+    ]
     marked = [(i, symbol) for i in hits if (symbol := lexicon.symbol(words[i].strip(AROUND)))]
     if any(symbol in (INSULT, THREAT) for _, symbol in marked):
         state, last = GRAMMAR.start, 0
@@ -220,11 +224,13 @@ def _fit(counts: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray, ridge: f
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Grammar:
+def train(
+    docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS
+) -> Grammar:
     """Learn insults and weights from ``labels(doc_id, toxic)``.
 
     At most ``sample_docs`` labelled documents of each class are used, those
-    of up to ``SAMPLE_CHARS`` characters.  They are weighted by the share of
+    of up to ``sample_chars`` characters, and one row of each id.  They are weighted by the share of
     their class that was taken, so scores follow the real mix of the classes.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
@@ -233,8 +239,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .where(F.length("text") <= SAMPLE_CHARS)
+        .where(F.length("text") <= sample_chars)
         .select("doc_id", "text", "toxic")
+        .dropDuplicates(["doc_id"])
         .persist()
     )
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}

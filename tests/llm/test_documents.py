@@ -8,12 +8,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import tempfile
 import textwrap
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tagpulse.llm import byte_bpe, jaccard_join, language_id, license_scan, ngram_quality, packing
@@ -159,6 +161,24 @@ def test_pipeline_packs_rows_without_an_id(spark, tokenizer_dir, scratch_dir):
     assert sorted(str(r["doc_id"]) for r in packed) == ["1", "1", "2", "None"]
 
 
+def test_pipeline_stages_keep_rows_without_an_id(spark):
+    # columns named like those that the stages add, and a third of the rows without an id
+    words = "the ship sails over a quiet sea and comes home".split()
+    rows = [(None if k % 3 else k, " ".join(words[k % 9 :] + words), "en", 0.5, "x", [k]) for k in range(150)]
+    schema = "doc_id long, text string, lang string, score double, lang_pred string, counts array<int>"
+    docs = spark.createDataFrame(rows, schema)
+    labels = spark.createDataFrame([(0, 0)], "doc_id long, toxic int")
+    labels.write.parquet(f"{(folder := tempfile.mkdtemp())}/labels.parquet")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.not_toxic):
+        kept = stage(spark, docs, folder)
+        assert kept.schema == docs.schema
+        assert sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()))
+        assert stage(spark, docs.limit(0), folder).count() == 0
+    # all rows under one id still give a sample to learn from
+    same = docs.withColumn("doc_id", F.lit(1).cast("long"))
+    assert corpus_pipeline.known_language(spark, same, folder).count() == 150
+
+
 def test_base_counts_equal_brute_force(odd, nothing):
     for row in ngram_quality.base_counts(odd).collect():
         text = ODD[row["doc_id"]] or ""
@@ -221,7 +241,7 @@ def test_toxicity_sample_keeps_the_mix_of_classes(spark):
 def test_grammar_tells_denied_and_aimed_insults():
     lexicon = toxicity.Lexicon({"fool": toxicity.INSULT, "you": toxicity.TARGET, "not": toxicity.NEGATION})
     names = list(toxicity.FINDINGS)
-    for text, kind in (("A fool.", "insult"), ("You fool!", "aimed insult"), ("He is not a fool", "denied"), ("Not now. A fool", "insult")):
+    for text, kind in (("A fool.", "insult"), ("You fool!", "aimed insult"), ("He is not a fool", "denied"), ("Not now. A fool", "insult"), ("A fool!!!", "insult")):
         assert toxicity.findings(text, lexicon) == [int(n == kind) for n in names], text
 
 
