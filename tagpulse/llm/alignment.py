@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
@@ -38,6 +40,11 @@ SLICE = 2 << 20
 # The most frequent id pairs, sent to every task; the others are joined by a shuffle.
 FREQUENT_PAIRS = 1 << 18
 
+# Ids of either vocabulary lie below this.
+MOST_IDS = 1 << 16
+# What follows an id in a group's text: more of its side, the second side, the next group.
+MARKS = (",", "|", ";", "")
+
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "pairs array<long>, times array<int>"
@@ -74,7 +81,7 @@ class ByteLevelIds:
 
     def encode(self, pieces: list[str]) -> Iterator[bytes]:
         coded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return (np.array(own.ids, "<u4").tobytes() for own in coded)
+        return (array("I", own.ids).tobytes() for own in coded)
 
 
 def cut_at_spaces(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +117,7 @@ class WordPieceIds:
         coded = self.processor.encode([piece[1:] for piece in pieces], num_threads=1)
         # an empty text has no ids, but the space before it is a piece
         space = self.processor.piece_to_id("▁")
-        return (np.array(own or [space], "<u4").tobytes() for own in coded)
+        return (array("I", own or [space]).tobytes() for own in coded)
 
 
 _opened: dict[str, ByteLevelIds | WordPieceIds] = {}
@@ -159,11 +166,11 @@ class Side:
         return table.filter(pa.array(whole[doc.to_numpy()]))
 
 
-def _decimal(ids: np.ndarray, marks: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(offsets, data)`` of the ids as decimal text, each followed by its
-    mark, put in order."""
-    text = pc.binary_join_element_wise(pa.array(ids).cast(pa.large_string()), pa.array(marks).cast(pa.large_string()), pa.scalar("", pa.large_string()))
-    return text_bytes(text.take(pa.array(order)))
+@cache
+def _marked_ids() -> pa.Array:
+    """Every id as decimal text with each of the marks that may follow it: id
+    ``k`` with mark ``m`` of ``MARKS`` is number ``4 * k + m``."""
+    return pa.array([f"{k}{mark}" for k in range(MOST_IDS) for mark in MARKS], pa.large_string())
 
 
 def align(first: pa.Table, second: pa.Table, rows: int) -> tuple[pa.Table, np.ndarray, np.ndarray, list[str]]:
@@ -192,8 +199,8 @@ def align(first: pa.Table, second: pa.Table, rows: int) -> tuple[pa.Table, np.nd
     group = np.concatenate([np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b])
     side = np.repeat([0, 1], [len(a_ids), len(b_ids)])
     order = np.lexsort((side, group))
-    marks = np.concatenate([np.array([",", "|"])[last_a], np.array([",", ";"])[last_b]])
-    offsets, data = _decimal(np.concatenate([a_ids, b_ids]), marks, order)
+    marked = 4 * np.concatenate([a_ids, b_ids]) + np.concatenate([last_a, 2 * last_b])
+    offsets, data = text_bytes(_marked_ids().take(pa.array(marked[order])))
     tokens = np.bincount(first["doc"].to_numpy(), minlength=rows) + np.bincount(second["doc"].to_numpy(), minlength=rows)
     cuts = offsets[_sums(tokens)]
     digests = [sha256(data[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(cuts[:-1], cuts[1:])]

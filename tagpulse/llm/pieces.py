@@ -96,6 +96,7 @@ class PieceIds:
         self.remembered = remembered
         self.cut = cut
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
 
     def ids(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,12 +121,14 @@ class PieceIds:
             self._encoded(pa.chunked_array(found).unique().to_pylist())
 
     def _encoded(self, pieces: list[str]) -> list[bytes]:
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        if new and self.size > self.remembered:
-            known.clear()
-            self.size, new = 0, pieces
-        for piece, ids in zip(new, self.encode(new)):
-            known[piece] = ids
+        if self.size > self.remembered // 2:
+            # what is met again comes over from the older half, the rest is forgotten
+            self.older, self.known, self.size = self.known, {}, 0
+        known, older = self.known, self.older
+        missing = [p for p in pieces if p not in known]
+        new = [p for p in missing if p not in older]
+        coded = dict(zip(new, self.encode(new)))
+        for piece in missing:
+            ids = known[piece] = coded[piece] if piece in coded else older[piece]
             self.size += len(piece) + len(ids) + OVERHEAD
         return [known[p] for p in pieces]
