@@ -9,18 +9,15 @@ cluster number, so assignment is exact and reproducible.
 
 from __future__ import annotations
 
-import json
-import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.records import COUNTERS
-from tagpulse.operators.features import FEATURES, CounterTotals
+from tagpulse.operators.features import FEATURES
 from tagpulse.operators.rollups import ranked_list, tag_frequencies
 from tagpulse.functions.ordering import top_k_per_group
 
@@ -32,37 +29,30 @@ TOP_TAGS = 15
 MAX_CENTRES = 10000
 
 
-@dataclass
+@dataclass(frozen=True)
 class FittedClusters:
-    """A fitted model, its centres and the counter totals it was fitted on."""
+    """Fitted centres, how many rows they were fitted on, and those rows' mean
+    squared distance to the nearest centre (null without rows)."""
 
-    model: KMeansModel
     centres: list[tuple[float, ...]]
-    totals: CounterTotals
     train_rows: int
-    train_cost: float
+    train_cost: float | None
 
-
-def with_vector(df: DataFrame, out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol=out).transform(df)
+    def numbered(self) -> list[tuple[int, tuple[float, ...]]]:
+        return list(enumerate(self.centres))
 
 
 def fit_clusters(
-    train: DataFrame,
-    totals: CounterTotals,
-    k: int = K,
-    max_iter: int = MAX_ITER,
-    tol: float = TOL,
-    seed: int = DEFAULT_SEED,
+    train: DataFrame, k: int = K, max_iter: int = MAX_ITER, tol: float = TOL, seed: int = DEFAULT_SEED
 ) -> FittedClusters:
     """Fit k-means on rows with the five feature columns."""
-    vec = with_vector(train)
-    model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features").fit(vec)
-    summary = model.summary
-    rows = int(sum(summary.clusterSizes))
+    if train.isEmpty():
+        return FittedClusters([], 0, None)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train).select("features")
+    model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="features").fit(vectors)
+    rows = int(sum(model.summary.clusterSizes))
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    cost = float(summary.trainingCost) / rows if rows else float("nan")
-    return FittedClusters(model, centres, totals, rows, cost)
+    return FittedClusters(centres, rows, float(model.summary.trainingCost) / rows)
 
 
 def centres_table(spark: SparkSession, centres: list[tuple[float, ...]]) -> DataFrame:
@@ -152,58 +142,3 @@ def documents_to_profiles(documents: DataFrame) -> DataFrame:
     """Parse profile documents back into ``(cluster, counters, tag map)``."""
     parsed = documents.select(F.from_json("document", PROFILE_DOCUMENT_SCHEMA).alias("p"))
     return parsed.select("p.cluster", *[F.col("p." + c).alias(c) for c in COUNTERS], "p.tag")
-
-
-# --- model storage -------------------------------------------------------------
-
-
-def new_version() -> str:
-    """A sortable, unique version name for a stored snapshot."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def save_model(spark: SparkSession, fitted: FittedClusters, path: str) -> str:
-    """Store the model and its counter totals as a new version under ``path``.
-
-    Versions are never overwritten or deleted: the newest one replaces the
-    others for :func:`load_model`.  Returns the version folder.
-    """
-    folder = f"{path.rstrip('/')}/v={new_version()}"
-    fitted.model.save(f"{folder}/model")
-    meta = {
-        "totals": list(fitted.totals.sums),
-        "total": fitted.totals.total,
-        "train_rows": fitted.train_rows,
-        "train_cost": fitted.train_cost,
-    }
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{folder}/meta")
-    return folder
-
-
-def latest_version(spark: SparkSession, path: str) -> str:
-    """The newest ``v=...`` folder under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("v="))
-    if not versions:
-        raise FileNotFoundError(f"no stored version under {path}")
-    return f"{path.rstrip('/')}/{versions[-1]}"
-
-
-def load_model(spark: SparkSession, path: str) -> FittedClusters:
-    """Load the newest stored model and its counter totals."""
-    folder = latest_version(spark, path)
-    model = KMeansModel.load(f"{folder}/model")
-    meta = json.loads(spark.read.text(f"{folder}/meta").collect()[0]["value"])
-    centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
-    totals = CounterTotals(tuple(meta["totals"]), meta["total"])
-    return FittedClusters(model, centres, totals, meta["train_rows"], meta["train_cost"])
-
-
-def model_clusters(model: KMeansModel, features: DataFrame, out: str) -> DataFrame:
-    """Score rows with a fitted model's own ``transform``."""
-    vec = with_vector(features, "_vec")
-    return model.setFeaturesCol("_vec").setPredictionCol(out).transform(vec).drop("_vec")

@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tagpulse.functions.lineage import work_folder
 from tagpulse.functions.records import COUNTERS, RECORD_FIELDS
 
 FEATURES = ("view", "like_coin", "collect", "share", "comment_barrage")
@@ -37,8 +38,10 @@ class CounterTotals:
     sums: tuple[int, ...]
     total: int
 
-    def as_row(self) -> dict:
-        return {**dict(zip(COUNTERS, self.sums)), "total": self.total}
+    @classmethod
+    def of(cls, sums) -> CounterTotals:
+        whole = tuple(map(int, sums))
+        return cls(whole, sum(whole))
 
 
 @dataclass(frozen=True)
@@ -49,25 +52,45 @@ class Band:
     constant: int
 
 
+def _exact_sums() -> list[Column]:
+    """The seven counter sums, which may exceed a bigint."""
+    return [F.coalesce(F.sum(F.col(c).cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)").alias(c) for c in COUNTERS]
+
+
+def counter_sums(engaged: DataFrame) -> DataFrame:
+    """One row: the seven exact counter sums and ``total``, as decimals."""
+    total = sum((F.col(c) for c in COUNTERS[1:]), F.col(COUNTERS[0]))
+    return engaged.agg(*_exact_sums()).select(*COUNTERS, total.cast("decimal(38,0)").alias("total"))
+
+
 def counter_totals(engaged: DataFrame) -> DataFrame:
-    """One row: the seven exact counter sums and ``total``."""
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTERS]
-    row = engaged.agg(*sums)
-    total = None
-    for c in COUNTERS:
-        total = F.col(c) if total is None else total + F.col(c)
-    return row.select(*COUNTERS, total.alias("total"))
+    """:func:`counter_sums` as bigints."""
+    return counter_sums(engaged).select(*[F.col(c).cast("bigint").alias(c) for c in (*COUNTERS, "total")])
 
 
 def collect_totals(engaged: DataFrame) -> CounterTotals:
-    """The totals as driver-side numbers (one row)."""
-    row = counter_totals(engaged).collect()[0]
-    return CounterTotals(tuple(int(row[c]) for c in COUNTERS), int(row["total"]))
+    """The totals as numbers of the driver program (one row)."""
+    return CounterTotals.of(engaged.agg(*_exact_sums()).first())
+
+
+def store_engaged(engaged: DataFrame, *carried: str) -> tuple[DataFrame, CounterTotals]:
+    """``(av_num, record, counters, carried)`` of every row, written to the
+    shared work folder, with the totals that were added up on the way.
+
+    So a plan that needs the totals first and the rows afterwards parses them
+    once.  ``record`` is a hash of the whole record; see
+    :func:`train_test_split`.
+    """
+    path = f"{work_folder(engaged.sparkSession, 'engaged')}/rows"
+    sums = Observation()
+    kept = engaged.select("av_num", record_hash(engaged).alias("record"), *COUNTERS, *carried)
+    kept.observe(sums, *_exact_sums()).write.parquet(path)
+    return engaged.sparkSession.read.parquet(path), CounterTotals.of(sums.get[c] for c in COUNTERS)
 
 
-def counter_rates(totals: DataFrame) -> DataFrame:
+def counter_rates(sums: DataFrame) -> DataFrame:
     """``rate_<counter> = S / S_i`` as double; null when ``S_i`` is 0."""
-    return totals.select(
+    return sums.select(
         *[F.try_divide(F.col("total").cast("double"), F.col(c).cast("double")).alias("rate_" + c) for c in COUNTERS]
     )
 
@@ -146,10 +169,10 @@ def engagement_features(emphasized: DataFrame, keep: tuple[str, ...] = ("av_num"
     for k in FEATURES:
         denom = F.col("_" + k) if denom is None else denom + F.col("_" + k)
     step = step.withColumn("_denom", denom)
-    return step.select(
-        *keep,
-        *[F.when(F.col("_denom") != 0, F.col("_" + k) / F.col("_denom")).alias(k) for k in FEATURES],
-    )
+    shares = [F.when(F.col("_denom") != 0, F.col("_" + k) / F.col("_denom")).alias(k) for k in FEATURES]
+    # A one-row generator: filters on the features stay behind it, so the
+    # optimizer doesn't work the whole formula out anew for each of them.
+    return step.select(*keep, F.inline(F.array(F.struct(*shares))))
 
 
 def features_of(engaged: DataFrame, totals: CounterTotals, bands: list[Band], keep: tuple[str, ...] = ("av_num",)) -> DataFrame:
@@ -158,20 +181,33 @@ def features_of(engaged: DataFrame, totals: CounterTotals, bands: list[Band], ke
     return engagement_features(emphasize(shares, bands, "scale", keep), keep)
 
 
+def record_hash(videos: DataFrame) -> Column:
+    """A hash of all record fields that ``videos`` has."""
+    return F.xxhash64(*(c for c in RECORD_FIELDS if c in videos.columns))
+
+
+# Copies of a row that are numbered in one array.
+COPIES_AT_ONCE = 1 << 16
+
+
 def train_test_split(df: DataFrame, seed: int, train_weight: float = 8.0, test_weight: float = 1.0) -> DataFrame:
     """Add ``part``: 'train' with probability 8/9, else 'test'.
 
-    The draw is a hash of the seed, the row's record fields and the number of
-    the copy among equal rows.  So repeated rows are split independently, and
-    the split doesn't depend on how the rows are stored or partitioned.
+    Equal rows are counted first and then numbered, and each copy has a draw of
+    its own: a hash of the seed, the record and the copy's number.  So a record
+    may repeat any number of times, and the split doesn't depend on how the
+    rows are stored or partitioned.  If ``df`` has a column ``record`` with the
+    record's hash, the other columns needn't hold the whole record.
     """
     p_train = train_weight / (train_weight + test_weight)
-    content = F.xxhash64(*(c for c in RECORD_FIELDS if c in df.columns))
-    equal = Window.partitionBy("_content").orderBy("_content")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_content", "_copy"), F.lit(1 << 53)) / float(1 << 53)
+    record = F.col("record") if "record" in df.columns else record_hash(df)
+    draw = F.pmod(F.xxhash64(F.lit(seed), record, "_copy"), F.lit(1 << 53)) / float(1 << 53)
+    before = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE).cast("bigint")))
+    last = F.least(F.col("_copies"), F.col("_before") + COPIES_AT_ONCE)
     return (
-        df.withColumn("_content", content)
-        .withColumn("_copy", F.row_number().over(equal))
-        .withColumn("part", F.when(draw < p_train, "train").otherwise("test"))
-        .drop("_content", "_copy")
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_before", before)
+        .withColumn("_copy", F.explode(F.sequence(F.col("_before") + 1, last)))
+        .select(*df.columns, F.when(draw < p_train, "train").otherwise("test").alias("part"))
     )

@@ -7,7 +7,7 @@ clusters are either fitted (k-means, k = 25) or given by ``centre_sets``.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tagpulse.functions.lineage import checkpoint_dir, materialize
 from tagpulse.functions.records import COUNTERS
 from tagpulse.operators import clustering as C
 from tagpulse.operators import features as FT
+from tagpulse.operators.engagement_model import clustering_model, load_model, save_model
 from tagpulse.operators.filters import engaged_videos
 from tagpulse.plans.lines import VIDEOS_CTE_SQL
 from tagpulse.plans.tables import read_table, videos
@@ -24,11 +25,6 @@ SEED = C.DEFAULT_SEED
 # Raw counters ride along under an ``x_`` prefix, since three of the five
 # feature columns share a counter's name.
 _RAW = tuple("x_" + c for c in COUNTERS)
-_KEEP = ("av_num", "tag", *_RAW)
-
-
-def _with_raw(df: DataFrame) -> DataFrame:
-    return df.select("av_num", "tag", *COUNTERS, *[F.col(c).alias("x_" + c) for c in COUNTERS])
 
 # --- reference SQL -----------------------------------------------------------
 
@@ -133,37 +129,34 @@ def _bands(spark: SparkSession, root: str) -> list[FT.Band]:
     return FT.read_bands(read_table(spark, root, "share_bands"))
 
 
-def feature_table(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, FT.CounterTotals]:
-    """Engaged videos with ``part``, the five features, counters and tags,
-    written once to the checkpoint folder; plus the counter totals."""
-    eng = engaged(spark, root)
-    totals = FT.collect_totals(eng)
-    split = FT.train_test_split(_with_raw(eng), seed)
-    feats = FT.features_of(split, totals, _bands(spark, root), keep=(*_KEEP, "part"))
-    return materialize(feats), totals
+def with_features(
+    rows: DataFrame, totals: FT.CounterTotals, bands: list[FT.Band], carried: tuple[str, ...] = ("av_num",), raw: bool = False
+) -> DataFrame:
+    """``carried`` and the five features of the rows that have features; with
+    ``raw`` also the counters, prefixed with ``x_``."""
+    extra = [F.col(c).alias("x_" + c) for c in COUNTERS] if raw else []
+    keep = (*carried, *(_RAW if raw else ()))
+    return FT.features_of(rows.select(*carried, *extra, *COUNTERS), totals, bands, keep).where(F.col("view").isNotNull())
 
 
-def _with_features(df: DataFrame) -> DataFrame:
-    return df.where(F.col("view").isNotNull())
+def split_features(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, FT.CounterTotals]:
+    """``(av_num, part, features)`` of the engaged videos, written once for the
+    passes of a fit, and the counter totals."""
+    rows, totals = FT.store_engaged(engaged(spark, root))
+    parts = FT.train_test_split(rows, seed)
+    return materialize(with_features(parts, totals, _bands(spark, root), ("av_num", "part"))), totals
 
 
-def fitted(spark: SparkSession, root: str, seed: int = SEED) -> tuple[C.FittedClusters, DataFrame]:
-    table, totals = feature_table(spark, root, seed)
-    train = _with_features(table).where(F.col("part") == "train")
-    return C.fit_clusters(train, totals, seed=seed), table
+def fitted(spark: SparkSession, root: str, seed: int = SEED) -> tuple[C.FittedClusters, DataFrame, FT.CounterTotals]:
+    table, totals = split_features(spark, root, seed)
+    return C.fit_clusters(table.where("part = 'train'"), seed=seed), table, totals
 
 
-def given_assignment(spark: SparkSession, root: str) -> DataFrame:
+def given_assignment(spark: SparkSession, root: str, *carried: str) -> DataFrame:
     """Engaged videos with features, assigned to the nearest given centre."""
-    eng = engaged(spark, root)
-    totals = FT.collect_totals(eng)
-    feats = FT.features_of(_with_raw(eng), totals, _bands(spark, root), keep=_KEEP)
-    # Written once: the features feed several aggregations, and the written
-    # copy keeps the optimizer from substituting the whole feature formula
-    # into every later filter and distance expression.
-    feats = materialize(feats)
-    centres = C.read_centres(read_table(spark, root, "centre_sets"))
-    return C.assign_clusters(_with_features(feats), centres)
+    rows, totals = FT.store_engaged(engaged(spark, root), *carried)
+    features = with_features(rows, totals, _bands(spark, root), ("av_num", *carried), raw=True)
+    return C.assign_clusters(features, C.read_centres(read_table(spark, root, "centre_sets")))
 
 
 # --- queries ---------------------------------------------------------------------
@@ -176,43 +169,40 @@ def counter_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def counter_rates(spark: SparkSession, root: str) -> DataFrame:
     """Grand total divided by each counter's total."""
-    return FT.counter_rates(FT.counter_totals(engaged(spark, root)))
+    return FT.counter_rates(FT.counter_sums(engaged(spark, root)))
 
 
 def engagement_shares(spark: SparkSession, root: str) -> DataFrame:
     """Rescaled counter shares per engaged video."""
-    eng = engaged(spark, root)
-    return FT.engagement_shares(eng, FT.collect_totals(eng))
+    return FT.engagement_shares(*FT.store_engaged(engaged(spark, root)))
 
 
 def emphasized_shares(spark: SparkSession, root: str) -> DataFrame:
     """Shares multiplied by their band's factor."""
-    eng = engaged(spark, root)
-    shares = FT.engagement_shares(eng, FT.collect_totals(eng))
+    shares = FT.engagement_shares(*FT.store_engaged(engaged(spark, root)))
     return FT.emphasize(shares, _bands(spark, root), "scale")
 
 
 def emphasized_shares_constant(spark: SparkSession, root: str) -> DataFrame:
     """Shares replaced by their band's constant."""
-    eng = engaged(spark, root)
-    shares = FT.engagement_shares(eng, FT.collect_totals(eng))
+    shares = FT.engagement_shares(*FT.store_engaged(engaged(spark, root)))
     return FT.emphasize(shares, _bands(spark, root), "constant")
 
 
 def engagement_features(spark: SparkSession, root: str) -> DataFrame:
     """The five normalised features per engaged video."""
-    eng = engaged(spark, root)
-    return FT.features_of(eng, FT.collect_totals(eng), _bands(spark, root))
+    return FT.features_of(*FT.store_engaged(engaged(spark, root)), _bands(spark, root))
 
 
 def train_test_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Seeded 8:1 split of engaged videos."""
-    return FT.train_test_split(engaged(spark, root), seed).select("av_num", "part")
+    rows = engaged(spark, root)
+    return FT.train_test_split(rows.select("av_num", FT.record_hash(rows).alias("record")), seed).select("av_num", "part")
 
 
 def fit_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Training row count, centres found and mean training cost."""
-    fit, _ = fitted(spark, root)
+    fit, _, _ = fitted(spark, root)
     return spark.createDataFrame(
         [(fit.train_rows, len(fit.centres), fit.train_cost)], "train_rows bigint, centres int, train_cost double"
     )
@@ -220,16 +210,37 @@ def fit_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_centers(spark: SparkSession, root: str) -> DataFrame:
     """The fitted centres with cluster ids."""
-    fit, _ = fitted(spark, root)
+    fit, _, _ = fitted(spark, root)
     return C.centres_table(spark, fit.centres)
 
 
 def holdout_cost(spark: SparkSession, root: str) -> DataFrame:
     """Mean squared distance of test rows to their nearest fitted centre."""
-    fit, table = fitted(spark, root)
-    test = _with_features(table).where(F.col("part") == "test")
-    assigned = C.assign_clusters(test, list(enumerate(fit.centres)))
-    return assigned.agg(F.avg("dist").alias("cost"))
+    fit, table, _ = fitted(spark, root)
+    return _mean_distance(table.where("part = 'test'"), fit)
+
+
+def _mean_distance(features: DataFrame, fit: C.FittedClusters) -> DataFrame:
+    """One row ``cost``: the mean squared distance to the nearest fitted centre,
+    null if there is no row or no centre."""
+    if not fit.centres:
+        return features.agg(F.lit(None).cast("double").alias("cost"))
+    return C.assign_clusters(features, fit.numbered()).agg(F.avg("dist").alias("cost"))
+
+
+def cluster_count_scan(spark: SparkSession, root: str, counts: Sequence[int] = tuple(range(5, 51, 5))) -> DataFrame:
+    """Mean training and holdout cost for several numbers of centres, to choose
+    how many engagement patterns to tell apart.
+
+    The features are worked out once.  Every count is fitted on its own with
+    the same split and seed, so its costs don't depend on the other counts.
+    """
+    table, _ = split_features(spark, root)
+    rows = []
+    for k in counts:
+        fit = C.fit_clusters(table.where("part = 'train'"), k=k)
+        rows.append((k, fit.train_cost, _mean_distance(table.where("part = 'test'"), fit).first()["cost"]))
+    return spark.createDataFrame(rows, "k int, train_cost double, holdout_cost double")
 
 
 def assign_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -244,22 +255,22 @@ def centre_cost_given_centres(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_tag_frequencies(spark: SparkSession, root: str) -> DataFrame:
     """Tag occurrences per given-centre cluster."""
-    return C.cluster_tag_frequencies(given_assignment(spark, root))
+    return C.cluster_tag_frequencies(given_assignment(spark, root, "tag"))
 
 
 def cluster_top_tags(spark: SparkSession, root: str) -> DataFrame:
     """The 15 most frequent tags of each cluster."""
-    return C.cluster_top_tags(given_assignment(spark, root))
+    return C.cluster_top_tags(given_assignment(spark, root, "tag"))
 
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Per cluster: counter sums, row count and top tags."""
-    return C.cluster_profiles(given_assignment(spark, root), prefix="x_")
+    return C.cluster_profiles(given_assignment(spark, root, "tag"), prefix="x_")
 
 
 def cluster_profile_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each cluster profile as one JSON document."""
-    return C.profiles_to_documents(C.cluster_profiles(given_assignment(spark, root), prefix="x_"))
+    return C.profiles_to_documents(C.cluster_profiles(given_assignment(spark, root, "tag"), prefix="x_"))
 
 
 def cluster_profile_read_back(spark: SparkSession, root: str) -> DataFrame:
@@ -268,15 +279,16 @@ def cluster_profile_read_back(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_model_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Save the fitted model, reload it, and score every row with both."""
-    fit, table = fitted(spark, root)
-    store = os.path.join(checkpoint_dir(spark), "models", "clusters")
-    C.save_model(spark, fit, store)
-    loaded = C.load_model(spark, store)
-    rows = _with_features(table)
-    before = C.model_clusters(fit.model, rows, "cluster_before")
-    both = C.model_clusters(loaded.model, before, "cluster_after")
-    return both.select(
-        "av_num", F.col("cluster_before").cast("int").alias("cluster_before"),
-        F.col("cluster_after").cast("int").alias("cluster_after"),
-    )
+    """Save the fitted model, reload it, and label every row with both."""
+    rows, totals = FT.store_engaged(engaged(spark, root))
+    bands = _bands(spark, root)
+    train = with_features(FT.train_test_split(rows, SEED).where("part = 'train'"), totals, bands)
+    fit = C.fit_clusters(materialize(train))
+    if not fit.centres:
+        return spark.createDataFrame([], "av_num bigint, cluster_before int, cluster_after int")
+    model = clustering_model(totals, bands, fit.numbered())
+    store = f"{checkpoint_dir(spark).rstrip('/')}/models/clusters"
+    save_model(spark, model, store, train_rows=fit.train_rows, train_cost=fit.train_cost)
+    before = model.transform(rows).select("av_num", *COUNTERS, F.col("cluster").alias("cluster_before"))
+    after = load_model(spark, store).transform(before)
+    return after.where("cluster is not null").select("av_num", "cluster_before", F.col("cluster").alias("cluster_after"))

@@ -31,6 +31,8 @@ from tagpulse.functions.records import COUNTERS, RECORD_FIELDS, RECORD_SCHEMA
 from tagpulse.operators import clustering as C
 from tagpulse.operators import features as FT
 from tagpulse.operators import filters, graph, leaderboards, rollups
+from tagpulse.operators.engagement_model import clustering_model, save_model
+from tagpulse.plans.clustering import with_features
 from tagpulse.plans.rollups import DAILY_TOP_CTE_SQL, HOT_TENTHS_SQL
 from tagpulse.sources import crawler_items, gexf, json_lines, results, snapshots
 from tagpulse.sources.crawl_lines import parse_lines, read_lines, split_parsed
@@ -189,31 +191,28 @@ def run_clustering(
     ``tag_rate`` and ``cluster_statistic`` (profile documents), optionally
     storing the model.  Returns one row per non-empty cluster with its
     centre, raw counter sums, size and top tags."""
-    eng = filters.engaged_videos(split_parsed(parse_lines(read_lines(spark, lines_path, format))).videos)
-    totals_df = materialize(FT.counter_totals(eng))
-    row = totals_df.collect()[0]
-    totals = FT.CounterTotals(tuple(int(row[c]) for c in COUNTERS), int(row["total"]))
+    videos = split_parsed(parse_lines(read_lines(spark, lines_path, format))).videos
+    rows, totals = FT.store_engaged(filters.engaged_videos(videos), "tag")
     bands = FT.read_bands(spark.read.parquet(bands_path))
-    split = FT.train_test_split(eng, seed).select(
-        "av_num", "tag", "part", *COUNTERS, *[F.col(c).alias("x_" + c) for c in COUNTERS]
-    )
-    keep = ("av_num", "tag", *["x_" + c for c in COUNTERS], "part")
-    table = materialize(FT.features_of(split, totals, bands, keep=keep)).where(F.col("view").isNotNull())
-    fit = C.fit_clusters(table.where(F.col("part") == "train"), totals, seed=seed)
-    centres = list(enumerate(fit.centres))
-    assigned = materialize(C.assign_clusters(table, centres))
+    parts = FT.train_test_split(rows, seed)
+    table = materialize(with_features(parts, totals, bands, ("av_num", "tag", "part"), raw=True))
+    fit = C.fit_clusters(table.where("part = 'train'"), seed=seed)
+    if not fit.centres:
+        raise ValueError("no engaged video to fit clusters on")
+    assigned = materialize(C.assign_clusters(table, fit.numbered()))
     profiles = C.cluster_profiles(assigned, prefix="x_")
     centre_df = C.centres_table(spark, fit.centres)
     cost = assigned.where(F.col("part") == "test").agg(F.avg("dist").alias("cost"))
     tables = {
         "cluster_center": centre_df,
         "cluster_cost": cost,
-        "tag_rate": FT.counter_rates(totals_df),
+        "tag_rate": FT.counter_rates(FT.counter_sums(rows)),
         "cluster_statistic": C.profiles_to_documents(profiles),
     }
     results.write_results(tables, out)
     if model_path:
-        C.save_model(spark, fit, model_path)
+        model = clustering_model(totals, bands, fit.numbered())
+        save_model(spark, model, model_path, train_rows=fit.train_rows, train_cost=fit.train_cost)
     suffixed = results.read_result(spark, out, "cluster_center").select(
         "cluster", *[F.col(f).alias(f + "_c") for f in FT.FEATURES]
     )

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import numpy as np
 import pytest
 from oracle import assert_same_rows, duckdb_connection
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tagpulse.operators import features as FT
+from tagpulse.operators.engagement_model import EngagementFeatures, NearestCentre, load_model, save_model
 from tagpulse.plans import clustering
 
 CASES = [
@@ -69,7 +73,7 @@ def test_band_edges(spark):
 def test_zero_counter_gives_null_rate_and_finite_shares(spark):
     rows = [(1, 10, 1, 2, 3, 4, 0, 5), (2, 5, 0, 1, 1, 0, 0, 2)]
     df = spark.createDataFrame(rows, "av_num bigint, view bigint, barrage bigint, like bigint, coin bigint, collect bigint, share bigint, comment bigint")
-    rates = FT.counter_rates(FT.counter_totals(df)).collect()[0]
+    rates = FT.counter_rates(FT.counter_sums(df)).collect()[0]
     assert rates["rate_share"] is None
     shares = FT.engagement_shares(df, FT.collect_totals(df)).collect()
     for r in shares:
@@ -88,12 +92,22 @@ def test_split_proportions_and_determinism(spark, small_root):
 
 
 def test_fitted_centres_laws(spark, small_root):
-    fit, table = clustering.fitted(spark, small_root)
+    fit, table, _ = clustering.fitted(spark, small_root)
     assert 1 <= len(fit.centres) <= 25
     for c in fit.centres:
         assert all(-1e-9 <= x <= 1 + 1e-9 for x in c)
         assert sum(c) == pytest.approx(1.0, abs=1e-6)
     assert fit.train_cost >= 0
+    # the fit has the rows that the split gives, and no others
+    parts = Counter(map(tuple, clustering.train_test_split(spark, small_root).collect()))
+    features = clustering.engagement_features(spark, small_root)
+    bare = {r["av_num"] for r in features.where("view is null").collect()}
+    assert Counter(map(tuple, table.select("av_num", "part").collect())) == Counter({k: n for k, n in parts.items() if k[0] not in bare})
+    assert fit.train_rows == table.where("part = 'train'").count()
+    # by brute force: the mean distance to the nearest centre
+    points = np.array([[r[f] for f in FT.FEATURES] for r in table.where("part = 'train'").collect()])
+    away = ((points[:, None] - np.array(fit.centres)[None]) ** 2).sum(-1).min(1)
+    assert fit.train_cost == pytest.approx(away.mean())
     cost = clustering.holdout_cost(spark, small_root).collect()[0]["cost"]
     assert cost is None or 0 <= cost <= 2
 
@@ -122,3 +136,47 @@ def test_profile_sums_equal_scored_rows(spark, small_root):
     assigned = clustering.given_assignment(spark, small_root)
     direct = assigned.agg(F.sum("x_view"), F.count(F.lit(1))).collect()[0]
     assert tuple(sums) == tuple(direct)
+
+
+def test_count_scan_does_not_depend_on_other_counts(spark, small_root):
+    both = {r["k"]: tuple(r) for r in clustering.cluster_count_scan(spark, small_root, (3, 25)).collect()}
+    [alone] = clustering.cluster_count_scan(spark, small_root, (25,)).collect()
+    assert both[25] == tuple(alone)
+    fit, table, _ = clustering.fitted(spark, small_root)
+    assert both[25][1] == fit.train_cost
+    spread = sum(table.where("part = 'train'").select(*[F.var_pop(f) for f in FT.FEATURES]).first())
+    assert both[25][1] <= both[3][1] <= spread and 0 <= both[3][2] <= 2
+
+
+HUGE = "av_num bigint, title string, view bigint, barrage bigint, like bigint, coin bigint, collect bigint, share bigint, comment bigint"
+
+
+def test_totals_beyond_a_bigint(spark):
+    rows = [(i, "t", 2**62, 2**62, i, 0, 0, 0, 1) for i in range(3)]
+    stored, totals = FT.store_engaged(spark.createDataFrame(rows, HUGE))
+    assert totals.sums == (3 * 2**62, 3 * 2**62, 3, 0, 0, 0, 3) and totals.total == sum(totals.sums)
+    assert totals == FT.collect_totals(stored)
+    rates = FT.counter_rates(FT.counter_sums(stored)).first()
+    assert rates["rate_view"] == pytest.approx(2.0) and rates["rate_coin"] is None
+    assert FT.features_of(stored, totals, BANDS).where("view is not null").count() == 3
+
+
+def test_model_is_saved_and_loaded_in_one_piece(spark, scratch_dir):
+    rows = [(i, "t", 100 * i, i % 5, i % 7, 1, i % 3, 2, 2**62 if i == 9 else 1) for i in range(1, 40)] + [(99, "t", 0, 0, 0, 0, 0, 0, 0)]
+    videos = spark.createDataFrame(rows, HUGE)
+    features = EngagementFeatures(BANDS).fit(videos)
+    model = PipelineModel([features, NearestCentre.of([(4, (1.0, 0, 0, 0, 0)), (7, (0, 0.5, 0, 0, 0.5)), (9, (0, 0.5, 0, 0, 0.5))])])
+    save_model(spark, model, scratch_dir, note=1)
+    # a later save that stopped before its end
+    model.save(f"{scratch_dir}/v=99990101T000000/model")
+    loaded = load_model(spark, scratch_dir)
+    assert loaded.stages[0].totals() == features.totals() == FT.collect_totals(videos)
+    labelled = loaded.transform(videos)
+    assert labelled.columns == [*videos.columns, "engagement", "cluster", "dist"]
+    assert labelled.collect() == model.transform(videos).collect()
+    plain = {r["av_num"]: tuple(r)[1:] for r in FT.features_of(videos, features.totals(), BANDS).collect()}
+    for r in labelled.collect():
+        assert (tuple(r["engagement"]) if r["engagement"] else (None,) * 5) == plain[r["av_num"]]
+        assert r["cluster"] in ((4, 7) if r["engagement"] else (None,))
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, f"{scratch_dir}/none")
