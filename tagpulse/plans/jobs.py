@@ -282,11 +282,14 @@ def run_streaming_rollups(
     format: str = "lines",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the rollup stream.  With a trigger interval this runs until the
-    query is stopped; with ``trigger=None`` it processes the files present
-    and returns.  Returns the maintained ``(result, key, value)`` table."""
-    query = stream.start_rollups(spark, source, store, checkpoint, trigger, format, max_files_per_trigger)
-    query.awaitTermination()
+    """Run the rollup streams.  With a trigger interval this runs until one of
+    them stops; with ``trigger=None`` it processes the files present and
+    returns.  Returns the maintained ``(result, key, value)`` table."""
+    started = stream.start_rollups(spark, source, store, checkpoint, trigger, format, max_files_per_trigger)
+    if trigger:
+        spark.streams.awaitAnyTermination()
+        for query in started:
+            query.stop()
     return stream.rollup_results(spark, store)
 
 
