@@ -4,8 +4,8 @@ Vertices are case-folded tags; a directed edge ``src -> dst`` merges every
 occurrence of two different folded tags inside one video, with the video's
 seven counters summed.  Edges come in both directions with equal sums.
 
-Algorithms key on the tag text itself.  Numeric vertex ids exist for
-lookups and export only (:func:`tag_vertices`).
+Results are keyed by the tag text.  The algorithms work on numbers that stand
+for the tags (:func:`numbered`).
 
 Scale notes:
 
@@ -13,24 +13,26 @@ Scale notes:
   and merged by one aggregation whose map-side combine absorbs hot pairs.
 * Triangles use degree orientation: each undirected edge points from the
   lower ``(degree, tag)`` end to the higher one, which bounds every
-  vertex's out-list by ``sqrt(2m)``; triangles are the intersections of the
-  two out-lists of an edge.
+  vertex's out-list by ``sqrt(2m)``; each edge carries one such list, of
+  numbers.
 * Connected components contract stars of numbered tags, in a number of
   rounds that grows with the logarithm of the longest path.
-* PageRank is iterative: a driver loop runs one
-  distributed round at a time.  Each round's state is persisted and every
-  few rounds it is checkpointed to the shared checkpoint folder, so plans
-  and lineage stay short.  Only a convergence count comes back to the
-  driver each round, from the same job that computes the round.
+* PageRank reads its links from a bucketed table, so they are shuffled once,
+  not in each round.  Each round's state is persisted and every few rounds it is
+  checkpointed to the shared checkpoint folder, so plans and lineage stay
+  short.  Only a convergence count comes back to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions import components
-from tagpulse.functions.lineage import RoundKeeper, materialize
+from tagpulse.functions.lineage import RoundKeeper, materialize, work_folder
 from tagpulse.functions.ordering import global_rank, top_k
 from tagpulse.functions.records import COUNTERS, fold_tags
 
@@ -184,66 +186,81 @@ def neighbour_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("tag")).agg(F.count(F.lit(1)).alias("statistic"))
 
 
-def simple_edges(edges: DataFrame) -> DataFrame:
-    """``(a, b)`` with ``a < b``: each undirected non-loop edge once.
-
-    Merged edges come in both directions, so keeping ``src < dst`` keeps
-    every undirected edge exactly once without a shuffle.
-    """
-    return edges.where(F.col("src") < F.col("dst")).select(F.col("src").alias("a"), F.col("dst").alias("b"))
-
-
 def both_directions(edges: DataFrame) -> DataFrame:
     """``(src, dst)`` for every non-loop edge of the merged graph."""
     return edges.where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
+# --- numbered graphs -------------------------------------------------------------
+
+
+def numbered(vertices: DataFrame, edges: DataFrame, *weights: str) -> tuple[DataFrame, DataFrame]:
+    """``(names, links)``: ``names(tag, id)`` gives every vertex a number, and
+    ``links(src, dst, weights)`` are the edges between these numbers.
+
+    Both are stored.  The numbers are unique, but mean nothing else.
+    """
+    names = materialize(vertices.select("tag").distinct().withColumn("id", F.monotonically_increasing_id()))
+    ends = edges.select("src", "dst", *weights)
+    for end in ("src", "dst"):
+        ids = names.select(F.col("tag").alias(end), F.col("id").alias(f"{end}_id"))
+        ends = ends.join(ids, end).drop(end).withColumnRenamed(f"{end}_id", f"_{end}")
+    return names, materialize(ends.select(F.col("_src").alias("src"), F.col("_dst").alias("dst"), *weights))
+
+
 # --- triangles -------------------------------------------------------------------
 
+# Links of a vertex that are matched with its neighbours in one place.
+LINKS_TOGETHER = 10_000
+
+
+def _places(links: str) -> Column:
+    """In how many places a vertex with this many links is worked on."""
+    return F.ceil(F.col(links) / LINKS_TOGETHER)
+
 
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(tag, statistic)``: triangles through each tag, direction and loops
-    ignored; tags in no triangle get 0."""
-    und = simple_edges(edges)
-    degree = (
-        und.select(F.col("a").alias("tag"))
-        .unionByName(und.select(F.col("b").alias("tag")))
-        .groupBy("tag")
-        .agg(F.count(F.lit(1)).alias("deg"))
-    )
-    da = degree.select(F.col("tag").alias("a"), F.col("deg").alias("da"))
-    db = degree.select(F.col("tag").alias("b"), F.col("deg").alias("db"))
-    # Orient each edge from the lower (degree, tag) end to the higher one.
+    ignored; tags in no triangle get 0.
+
+    Each undirected edge points from the end with fewer links to the other, so
+    no vertex points to more than ``sqrt(2 * edges)`` others.  A triangle is a
+    pair of edges from one vertex whose far ends are joined by an edge, too.
+    Per edge, the numbers of the other far ends travel to the edge's end and
+    meet the ones that it points to.  A vertex that very many edges point to
+    gets copies of its short list in as many places as it needs.
+    """
+    names, links = numbered(vertices, edges)
+    # merged edges come in both directions, so each end finds all its neighbours
+    degree = links.where("src <> dst").groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     oriented = (
-        und.join(da, "a")
-        .join(db, "b")
-        .select(
-            F.when((F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b"))), F.col("a"))
-            .otherwise(F.col("b"))
-            .alias("u"),
-            F.when((F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b"))), F.col("b"))
-            .otherwise(F.col("a"))
-            .alias("v"),
+        links.where("src < dst")
+        .join(degree.select(F.col("src"), F.struct("degree", "src").alias("a")), "src")
+        .join(degree.select(F.col("src").alias("dst"), F.struct("degree", F.col("src").alias("src")).alias("b")), "dst")
+        .select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    )
+    pointing = materialize(
+        oriented.groupBy("low").agg(F.collect_list("high").alias("high")).select(
+            F.col("low.src").alias("id"), F.col("low.degree").alias("degree"), "high", F.col("high.src").alias("ends")
         )
     )
-    oriented = materialize(oriented)
-    out_lists = oriented.groupBy("u").agg(F.collect_list("v").alias("out"))
-    nu = out_lists.select(F.col("u"), F.col("out").alias("nu"))
-    nv = out_lists.select(F.col("u").alias("v"), F.col("out").alias("nv"))
-    wedges = oriented.join(nu, "u").join(nv, "v", "left")
-    common = wedges.select(
-        "u", "v", F.array_intersect("nu", F.coalesce("nv", F.array().cast("array<string>"))).alias("w")
-    ).where(F.size("w") > 0)
-    # The two lower corners are credited with the size of the intersection,
-    # the highest corner with one per triangle.
-    credits = (
-        common.select(F.col("u").alias("tag"), F.size("w").alias("n"))
-        .unionByName(common.select(F.col("v").alias("tag"), F.size("w").alias("n")))
-        .unionByName(common.select(F.explode("w").alias("tag"), F.lit(1).alias("n")))
+    wedges = pointing.select("id", "ends", F.explode("high").alias("middle")).select(
+        "id", "ends", F.col("middle.src").alias("middle"), F.pmod(F.xxhash64("id"), _places("middle.degree")).alias("place")
+    )
+    places = F.explode(F.sequence(F.lit(0).cast("bigint"), _places("degree") - 1))
+    closing = pointing.select(F.col("id").alias("middle"), places.alias("place"), F.col("ends").alias("closing"))
+    found = (
+        wedges.join(closing, ["middle", "place"])
+        .select("id", "middle", F.array_intersect("ends", "closing").alias("far"))
+        .where(F.size("far") > 0)
     )
-    per_tag = credits.groupBy("tag").agg(F.sum("n").cast("bigint").alias("statistic"))
-    return vertices.select("tag").join(per_tag, "tag", "left").select(
-        "tag", F.coalesce("statistic", F.lit(0).cast("bigint")).alias("statistic")
+    # the first two corners are in as many triangles as there are far ends
+    corner = F.struct(F.col("id"), F.size("far").alias("n"))
+    middle = F.struct(F.col("middle").alias("id"), F.size("far").alias("n"))
+    far = F.transform("far", lambda x: F.struct(x.alias("id"), F.lit(1).alias("n")))
+    per_vertex = found.select(F.inline(F.concat(F.array(corner, middle), far))).groupBy("id").agg(F.sum("n").alias("statistic"))
+    return names.join(per_vertex, "id", "left").select(
+        "tag", F.coalesce("statistic", F.lit(0)).cast("bigint").alias("statistic")
     )
 
 
@@ -251,34 +268,49 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 # Rounds computed by one Spark job.  Once a round sends nothing, a further
-# round changes no rank and no label, so running rounds in pairs and testing
-# for convergence after each pair gives the same result with half the jobs.
-ROUNDS_PER_JOB = 2
-
-
-def _rounds(state: DataFrame, one_round) -> DataFrame:
-    for _ in range(ROUNDS_PER_JOB):
-        state = one_round(state)
-    return state
+# round changes no rank, so running some rounds at once and testing for
+# convergence after them gives the same result with fewer jobs.
+ROUNDS_PER_JOB = 4
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def stored_in_buckets(links: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """``links`` as a table in the shared work folder that is bucketed by
+    ``keys``.  Joins on these keys read it where it lies, round after round.
 
-
-def _with_self_links(links: DataFrame, vertices: DataFrame, n: int, **fill) -> DataFrame:
-    """``links`` plus one ``src = dst`` row per vertex flagged ``self``,
-    hash-partitioned by ``src`` and sorted inside each partition, then
-    written once: every round joins the state with it without a shuffle or
-    sort of the links."""
-    real = links.withColumn("self", F.lit(False))
-    own = vertices.select(
-        F.col("tag").alias("src"),
-        F.col("tag").alias("dst"),
-        *[F.lit(v).alias(k) for k, v in fill.items()],
-        F.lit(True).alias("self"),
+    The table leaves the catalog at the end; its files stay in the work folder.
+    """
+    spark = links.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_folder(spark, "buckets")
+    name = f"links_{path.rsplit('-', 1)[1]}"
+    dealt = links.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
+    dealt.format("parquet").saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _page_rank_round(state: DataFrame, links: DataFrame, tol: float, damping: float) -> DataFrame:
+    """The ranks after every vertex with ``delta > tol`` has sent its share
+    along its links.
+
+    A vertex joins its links once for each of their parts, and once more, as
+    part -1 without links, to carry its own row.  So the state is read once.
+    """
+    last = F.when(F.col("delta") > tol, F.col("parts")).otherwise(F.lit(0).cast("bigint")) - 1
+    asking = state.withColumn("part", F.explode(F.sequence(F.lit(-1).cast("bigint"), last)))
+    # the hint makes the vertices the side that is looked up, and streams the links
+    rows = asking.hint("shuffle_hash").join(
+        links, (F.col("id") == F.col("src")) & (F.col("part") == F.col("link_part")), "left"
+    )
+    own = F.col("part") == -1
+    merged = rows.groupBy(F.when(own, F.col("id")).otherwise(F.col("dst")).alias("id")).agg(
+        F.coalesce(F.lit(damping) * F.sum(F.when(~own, F.col("delta") / F.col("out_degree"))), F.lit(0.0)).alias("delta"),
+        *(F.max(F.when(own, F.col(c))).alias(c) for c in ("rank", "out_degree", "parts")),
     )
-    return materialize(real.unionByName(own).repartition(n, "src").sortWithinPartitions("src"))
+    return merged.select("id", (F.col("rank") + F.col("delta")).alias("rank"), "delta", "out_degree", "parts")
 
 
 def page_rank(
@@ -297,63 +329,42 @@ def page_rank(
     stops when nothing is sent, and the ranks are scaled to sum to the
     vertex count.  Raises :class:`NotConverged` at ``max_rounds``.
 
-    A round is one join of the state with the links (each vertex also links
-    to itself, to carry its own row) and one aggregation by receiving
-    vertex, so each round reads the previous state once and the plan grows
-    by one join per round until the next checkpoint.  The links are
-    co-partitioned with the state and never shuffled again.
+    The links are stored in buckets once and stay there.  Only vertices and
+    what they send are shuffled.  The links of a vertex with very many are
+    spread over parts, so no bucket has to hold them all.
     """
-    damping = 1.0 - reset
-    n = _partitions(edges)
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_deg"))
-    links = _with_self_links(
-        edges.select("src", "dst").join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("out_deg")).alias("share")),
-        vertices,
-        n,
-        share=0.0,
+    names, plain = numbered(vertices, edges)
+    degree = plain.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).withColumn("parts", _places("out_degree"))
+    parted = plain.join(degree, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).alias("link_part"), "dst"
+    )
+    start = names.join(degree, F.col("id") == F.col("src"), "left").select(
+        "id",
+        F.lit(reset).alias("rank"),
+        F.lit(reset).alias("delta"),
+        F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
+        F.coalesce("parts", F.lit(0)).cast("bigint").alias("parts"),
     )
-    keeper = RoundKeeper()
 
     def senders(df: DataFrame) -> int:
-        return df.where(F.col("sends") & (F.col("delta") > F.lit(tol))).count()
-
-    state, active_count = keeper.keep(
-        vertices.select("tag")
-        .join(out_deg.select(F.col("src").alias("tag"), "out_deg"), "tag", "left")
-        .select(
-            "tag",
-            F.col("out_deg").isNotNull().alias("sends"),
-            F.lit(reset).alias("rank"),
-            F.lit(reset).alias("delta"),
-        )
-        .repartition(n, "tag"),
-        senders,
-    )
-    def one_round(current: DataFrame) -> DataFrame:
-        sending = ~F.col("self") & (F.col("delta") > F.lit(tol))
-        rows = current.join(links, current["tag"] == links["src"]).where(F.col("self") | sending)
-        merged = rows.groupBy(F.col("dst").alias("tag")).agg(
-            F.sum(F.when(sending, F.col("delta") * F.col("share"))).alias("got"),
-            F.max(F.when(F.col("self"), F.col("rank"))).alias("rank"),
-            F.bool_or(F.when(F.col("self"), F.col("sends"))).alias("sends"),
-        )
-        got = F.lit(damping) * F.coalesce("got", F.lit(0.0))
-        return merged.select("tag", "sends", (F.col("rank") + got).alias("rank"), got.alias("delta"))
-
-    rounds = 0
-    while active_count:
-        if rounds >= max_rounds:
-            keeper.release()
-            raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
-        state, active_count = keeper.keep(_rounds(state, one_round), senders)
-        rounds += ROUNDS_PER_JOB
-    state = materialize(state)
-    keeper.release()
-    totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).collect()[0]
-    if not totals["n"]:
-        return state.select("tag", F.col("rank").alias("statistic"))
-    factor = float(totals["n"]) / float(totals["s"])
-    return state.select("tag", (F.col("rank") * F.lit(factor)).alias("statistic"))
+        return df.where((F.col("parts") > 0) & (F.col("delta") > tol)).count()
+
+    keeper, rounds = RoundKeeper(), 0
+    with stored_in_buckets(parted, "src", "link_part") as links:
+        state, sending = keeper.keep(start, senders)
+        while sending:
+            if rounds >= max_rounds:
+                keeper.release()
+                raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
+            for _ in range(ROUNDS_PER_JOB):
+                state = _page_rank_round(state, links, tol, 1.0 - reset)
+            state, sending = keeper.keep(state, senders)
+            rounds += ROUNDS_PER_JOB
+        state = materialize(state)
+        keeper.release()
+    totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
+    factor = totals["n"] / totals["s"] if totals["n"] else 1.0
+    return names.join(state, "id").select("tag", (F.col("rank") * F.lit(factor)).alias("statistic"))
 
 
 # --- connected components ----------------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.lineage import materialize, work_folder
 from tagpulse.functions.records import COUNTERS, RECORD_FIELDS, day_of
-from tagpulse.operators import catalogue, rollups
+from tagpulse.operators import catalogue, communities, rollups
 from tagpulse.plans.graph import DOCS_CTE_SQL
 from tagpulse.plans.lines import PARSE_CRAWL_LINES_SQL
 from tagpulse.plans.tables import read_table, video_docs, videos
@@ -147,6 +147,12 @@ def related_tags(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.related_tags(latest_video_records(spark, root))
 
 
+def tag_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of tags that are mostly used together, each video counted once."""
+    latest = catalogue.latest_video_records(video_docs(spark, root))
+    return communities.tag_communities(materialize(latest.select("tag")))
+
+
 def rising_tags_job(spark: SparkSession, root: str) -> DataFrame:
     """Store each week's rising tags, and the videos without a publish date."""
     out = work_folder(spark, "rising-tags")

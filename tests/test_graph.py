@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 from oracle import assert_same_rows, duckdb_connection
 from pyspark.sql import functions as F
 
+from tagpulse.operators import communities
 from tagpulse.operators import graph as G
 from tagpulse.plans import graph
 
@@ -127,6 +131,58 @@ def test_chain_has_one_component_and_no_triangles(spark):
     assert tri.agg(F.sum("statistic")).collect()[0][0] == 0
 
 
+def _random_edges(spark, pick, n, chance):
+    """Edges in both directions, with one vertex linked to all others."""
+    pairs = [(a, b) for a in range(n) for b in range(a) if b == 0 or pick.random() < chance]
+    edges = [(f"t{a}", f"t{b}") for x, y in pairs for a, b in ((x, y), (y, x))]
+    vertices = spark.createDataFrame([(f"t{k}",) for k in range(n + 1)], "tag string")
+    return pairs, vertices, spark.createDataFrame(edges, "src string, dst string")
+
+
+def test_measures_of_split_hubs_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(G, "LINKS_TOGETHER", 7)
+    n = 60
+    pairs, vertices, edges = _random_edges(spark, random.Random(1), n, 0.1)
+    linked = np.zeros((n + 1, n + 1))
+    for a, b in pairs:
+        linked[a, b] = linked[b, a] = 1
+    triangles = np.diag(np.linalg.matrix_power(linked, 3)) / 2
+    assert _as_dict(G.triangle_counts(vertices, edges)) == {f"t{k}": triangles[k] for k in range(n + 1)}
+    degree = linked.sum(1)
+    rank = delta = np.full(n + 1, 0.15)
+    while (delta[degree > 0] > 0.001).any():
+        delta = 0.85 * linked.T @ np.where(delta > 0.001, delta / np.maximum(degree, 1), 0)
+        rank = rank + delta
+    ranks = _as_dict(G.page_rank(vertices, edges))
+    assert ranks == pytest.approx({f"t{k}": r * (n + 1) / rank.sum() for k, r in enumerate(rank)})
+
+
+def test_a_page_rank_round_leaves_the_links_in_place(spark):
+    links = spark.range(1000).select(F.col("id").alias("src"), F.lit(0).cast("bigint").alias("link_part"), (F.col("id") * 7 % 1000).alias("dst"))
+    state = spark.range(1000).selectExpr("id", "0.15D AS rank", "0.15D AS delta", "1L AS out_degree", "1L AS parts")
+    with G.stored_in_buckets(links, "src", "link_part") as stored:
+        turn = G._page_rank_round(state, stored, 0.001, 0.85)
+        assert turn.count() == 1000
+        plan = turn._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan[: plan.index("FileScan")].splitlines()[-4:]
+    assert "Bucketed: true" in plan and not any("Exchange" in line for line in above_scan), plan
+
+
+def test_communities_of_planted_groups(spark):
+    pick = random.Random(2)
+    groups = [[f"{name}{k}" for k in range(12)] for name in "abc"]
+    rows = [(i, pick.sample(groups[i % 3], 4) + (["Common"] if i % 4 == 0 else [])) for i in range(300)]
+    rows += [(900, ["a1", "b1"]), (901, ["alone"]), (902, []), (903, None)]
+    videos = spark.createDataFrame(rows, "av_num long, tag array<string>")
+    found = communities.tag_communities(videos).collect()
+    of = {r["tag"]: r["community"] for r in found}
+    assert of["alone"] == "alone" and len(found) == 38
+    assert all({of[tag] for tag in group} == {group[0]} for group in groups)
+    assert all(r["size"] == sum(c == r["community"] for c in of.values()) for r in found)
+    assert sorted(communities.tag_communities(videos.repartition(5)).collect()) == sorted(found)
+    assert communities.tag_communities(videos.limit(0)).count() == 0
+
+
 def test_page_rank_invariants(spark, small_root):
     ranks = graph.page_rank(spark, small_root)
     n = ranks.count()
