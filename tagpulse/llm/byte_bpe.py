@@ -216,6 +216,36 @@ def _rank_path(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, ids)`` of batches with ``doc_id`` and ``text``."""
+    coder = open_coder(Encoder, path)
+    for batch in batches:
+        doc_ids = batch.column("doc_id")
+        offsets, data = text_bytes(batch.column("text"))
+        coder.pieces.learn(offsets, data)
+        for a, b in slices(offsets, SLICE):
+            ids, firsts = coder.pieces.ids(offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]])
+            lists = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([doc_ids[a:b], lists], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, ids, decoded)`` of batches with ``doc_id`` and ``ids``."""
+    tokens = open_coder(TokenBytes, path)
+    for batch in batches:
+        lists = batch.column("ids")
+        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+        ids = lists.flatten().to_numpy()
+        for a, b in slices(ends, SLICE // 3):
+            own, at = gather(tokens.data, tokens.sizes, ids[ends[a] : ends[b]])
+            places = at[ends[a : b + 1] - ends[a]].astype(np.int32)
+            texts = pa.BinaryArray.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(places), pa.py_buffer(own)])
+            yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, texts], names=["doc_id", "ids", "decoded"])
+
+
+CODED = "doc_id long, ids array<int>"
+
+
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``.
 
@@ -223,19 +253,7 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     look like special tokens are ordinary text.  Other columns are ignored.
     """
     path = _rank_path(tokenizer_dir)
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = open_coder(Encoder, path)
-        for batch in batches:
-            doc_ids = batch.column("doc_id")
-            offsets, data = text_bytes(batch.column("text"))
-            coder.pieces.learn(offsets, data)
-            for a, b in slices(offsets, SLICE):
-                ids, firsts = coder.pieces.ids(offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]])
-                lists = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([doc_ids[a:b], lists], names=["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, path), CODED)
 
 
 def decode_documents(coded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -245,18 +263,13 @@ def decode_documents(coded: DataFrame, tokenizer_dir: str | None = None) -> Data
     to nothing.
     """
     path = _rank_path(tokenizer_dir)
+    return coded.select("doc_id", "ids").mapInArrow(lambda batches: _decoded(batches, path), f"{CODED}, decoded binary")
+
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = open_coder(TokenBytes, path)
-        for batch in batches:
-            lists = batch.column("ids")
-            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            ids = lists.flatten().to_numpy()
-            for a, b in slices(ends, SLICE // 3):
-                own, at = gather(tokens.data, tokens.sizes, ids[ends[a] : ends[b]])
-                texts = pa.BinaryArray.from_buffers(
-                    pa.binary(), b - a, [None, pa.py_buffer(at[ends[a : b + 1] - ends[a]].astype(np.int32)), pa.py_buffer(own)]
-                )
-                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, texts], names=["doc_id", "ids", "decoded"])
-
-    return coded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, decoded binary")
+def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """What :func:`decode_documents` gives for the ids of
+    :func:`encode_documents`, worked out slice by slice in the same process."""
+    path = _rank_path(tokenizer_dir)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, path), path), f"{CODED}, decoded binary"
+    )

@@ -37,8 +37,7 @@ LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 0
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document: number of tokens, and digests of the
     ids (decimal, joined by spaces) and of the decoded bytes."""
-    coded = byte_bpe.encode_documents(read_table(spark, root, "documents"))
-    decoded = byte_bpe.decode_documents(coded)
+    decoded = byte_bpe.encode_and_decode(read_table(spark, root, "documents"))
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select(
         "doc_id",

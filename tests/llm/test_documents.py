@@ -51,6 +51,8 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark, odd, nothing, tokenizer_dir
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == known.encode_ordinary(text)
         assert bytes(row["decoded"]).decode() == text
+    both = byte_bpe.encode_and_decode(docs, tokenizer_dir)
+    assert both.collect() == byte_bpe.decode_documents(coded, tokenizer_dir).collect()
     assert byte_bpe.encode_documents(odd, tokenizer_dir).count() == len(ODD)
     assert byte_bpe.decode_documents(byte_bpe.encode_documents(nothing, tokenizer_dir), tokenizer_dir).count() == 0
 
