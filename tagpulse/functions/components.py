@@ -5,7 +5,8 @@ step) rewire every vertex to the smallest id it can see.  The number of
 rounds grows with the logarithm of the longest path, so long chains end as
 surely as dense clusters.  Every step is a map-side combined minimum and an
 ordinary equi-join, which adaptive execution splits for a vertex with very
-many neighbours.
+many neighbours.  A graph with few edges is rewired by one task, since
+shuffles over many partitions would cost far more than the work itself.
 """
 
 from __future__ import annotations
@@ -16,6 +17,16 @@ from pyspark.sql import functions as F
 from tagpulse.functions.lineage import materialize
 
 
+# Edges that one task rewires.  With so few left, rounds run without a shuffle.
+ONE_TASK_EDGES = 100_000
+
+
+def _edges(df: DataFrame, *ends: tuple[str, str]) -> DataFrame:
+    """Each row's edges, named by the columns of their ends, as ``(u, v)``."""
+    pairs = (F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in ends)
+    return df.select(F.inline(F.array(*pairs)))
+
+
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.min("v").alias("m"))
 
@@ -27,7 +38,7 @@ def _large_star(down: DataFrame) -> DataFrame:
     ``v``.
     """
     up = down.select(F.col("v").alias("u"), F.col("u").alias("v"))
-    lowest = _smallest_neighbour(down.unionByName(up)).select(
+    lowest = _smallest_neighbour(_edges(down, ("u", "v"), ("v", "u"))).select(
         "u", F.least("u", "m").alias("m")
     )
     return up.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -35,13 +46,8 @@ def _large_star(down: DataFrame) -> DataFrame:
 
 def _small_star(down: DataFrame) -> DataFrame:
     """Point ``u`` and its smaller neighbours to the smallest of them."""
-    lowest = _smallest_neighbour(down)
-    rewired = (
-        down.join(lowest, "u")
-        .where(F.col("v") != F.col("m"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-    )
-    return rewired.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct()
+    around = down.join(_smallest_neighbour(down), "u")
+    return _edges(around, ("u", "m"), ("v", "m")).where("u <> v").distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -66,6 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     seen = _fingerprint(down)
     while seen[0]:
+        if seen[0] <= ONE_TASK_EDGES:
+            down = down.coalesce(1)
         down = materialize(_small_star(_large_star(down)))
         now = _fingerprint(down)
         if now == seen:

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from tagpulse.functions import components
 from tagpulse.functions.components import connected_components
 
 
+@pytest.fixture(params=["one task", "many tasks"])
+def rounds(request, monkeypatch):
+    if request.param == "many tasks":
+        monkeypatch.setattr(components, "ONE_TASK_EDGES", 0)
+
+
 def plain_components(edges):
     parent = {}
 
@@ -33,18 +42,18 @@ def run(spark, edges):
     return found
 
 
-def test_long_chain_is_one_component(spark):
+def test_long_chain_is_one_component(spark, rounds):
     ids = list(range(2001))
     random.Random(5).shuffle(ids)
     assert set(run(spark, list(zip(ids, ids[1:]))).values()) == {0}
 
 
-def test_random_graph_with_hub_loops_and_repeats(spark):
+def test_random_graph_with_hub_loops_and_repeats(spark, rounds):
     pick = random.Random(7)
     edges = [(pick.randrange(300), pick.randrange(300)) for _ in range(170)]
     edges += [(1000, x) for x in range(1001, 1400)] + edges[:20] + [(5, 5), (None, 3), (4, None)]
     assert run(spark, edges) == plain_components(edges)
 
 
-def test_no_edges(spark):
+def test_no_edges(spark, rounds):
     assert run(spark, []) == {}
