@@ -5,6 +5,9 @@ any part of it can match a licence template.  A template first meets the
 documents that have enough of its bigrams anywhere.  There, the best passage
 from each of the template's bigrams on is found.  Documents that lack the
 words which every match must have are left out before that.
+
+Licences of one family share most of their wording.  Where passages of several
+licences overlap, the licence with the most bigrams in common has the passage.
 """
 
 from __future__ import annotations
@@ -17,6 +20,18 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.9
 
+# What the BSD licences have in common.
+BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    " the following conditions are met:"
+)
+BSD_NOTICE_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+    " following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided with the"
+    " distribution."
+)
+
 # Notices and key passages of common public licences: (identifier, text).
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -44,12 +59,41 @@ TEMPLATES = (
     ),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    # all variants begin like this, so without the clauses that follow it names none
+    ("BSD", BSD_OPENING),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("BSD-2-Clause", f"{BSD_OPENING} {BSD_NOTICE_CLAUSES}"),
     (
         "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met:",
+        f"{BSD_OPENING} {BSD_NOTICE_CLAUSES} 3. Neither the name of the copyright holder nor the names of its"
+        " contributors may be used to endorse or promote products derived from this software without specific prior"
+        " written permission.",
+    ),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+        " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
+        " option) any later version.",
+    ),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
+        " General Public License as published by the Free Software Foundation; either version 2.1 of the License, or"
+        " (at your option) any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser"
+        " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
+        " (at your option) any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
+        " General Public License as published by the Free Software Foundation, either version 3 of the License, or"
+        " (at your option) any later version.",
     ),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
 
@@ -84,8 +128,9 @@ def template_table(like: DataFrame, templates=TEMPLATES, threshold: float = THRE
 
 
 def _best_passages(bigrams: Column, template: Column, least: Column, most: Column) -> Column:
-    """``(at, similarity)`` of the best passage from each of the template's
-    bigrams on, where one has ``least`` of them.
+    """``(at, similarity, common, n)`` of the best passage from each of the
+    template's bigrams on, where one has ``least`` of them: where it begins, its
+    coefficient, the bigrams it shares and the distinct ones it has.
 
     A passage that begins with a bigram it has again later is no better than
     the one without its beginning, so it ends before that.  Its distinct
@@ -97,18 +142,21 @@ def _best_passages(bigrams: Column, template: Column, least: Column, most: Colum
         length = F.when(again > 0, again.cast("int")).otherwise(F.size(bigrams))
         return F.slice(F.array_distinct(F.slice(bigrams, at, length)), 1, most)
 
+    def passage(similarity: Column, common: Column, n: Column) -> Column:
+        return F.struct(similarity.alias("similarity"), common.alias("common"), n.alias("n"))
+
     def longer(acc: Column, hit: Column) -> Column:
         n, common = acc["n"] + 1, acc["common"] + hit
         return F.struct(
             n.alias("n"),
             common.alias("common"),
-            F.greatest(acc["best"], 2 * common / (n + F.size(template))).alias("best"),
+            F.greatest(acc["best"], passage(2 * common / (n + F.size(template)), common, n)).alias("best"),
         )
 
     def best(found: Column) -> Column:
         return F.aggregate(
             found,
-            F.struct(F.lit(0).alias("n"), F.lit(0).alias("common"), F.lit(0.0).alias("best")),
+            F.struct(F.lit(0).alias("n"), F.lit(0).alias("common"), passage(F.lit(0.0), F.lit(0), F.lit(0)).alias("best")),
             lambda acc, pair: longer(acc, F.array_contains(template, pair).cast("int")),
             lambda acc: acc["best"],
         )
@@ -118,7 +166,44 @@ def _best_passages(bigrams: Column, template: Column, least: Column, most: Colum
     )
     runs = F.transform(starts, lambda at: F.struct(at.alias("at"), distinct_from(at).alias("found")))
     enough = F.filter(runs, lambda run: F.size(F.array_intersect(run["found"], template)) >= least)
-    return F.transform(enough, lambda run: F.struct(run["at"].alias("at"), best(run["found"]).alias("similarity")))
+    found = F.transform(enough, lambda run: F.struct(run["at"].alias("at"), best(run["found"]).alias("best")))
+    return F.transform(found, lambda run: F.struct(run["at"].alias("at"), *(run["best"][c].alias(c) for c in ("similarity", "common", "n"))))
+
+
+def _separate(passages: Column) -> Column:
+    """The best of the passages that overlap, in the order of the text."""
+
+    def add(acc: Column, p: Column) -> Column:
+        last = F.get(acc, F.size(acc) - 1)
+        overlap = p["at"] < last["at"] + last["n"]
+        return (
+            F.when(overlap & (p["similarity"] > last["similarity"]), F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(p)))
+            .when(overlap, acc)
+            .otherwise(F.concat(acc, F.array(p)))
+        )
+
+    return F.aggregate(passages, F.slice(passages, 1, 0), add)
+
+
+def _own_passages(found: Column) -> Column:
+    """``found(license, passages)`` of one text without the passages
+    that overlap one of another licence with more bigrams in common."""
+
+    def beaten(p: Column, rivals: Column) -> Column:
+        return F.exists(
+            rivals,
+            lambda q: (q["common"] > p["common"]) & (q["at"] < p["at"] + p["n"]) & (p["at"] < q["at"] + q["n"]),
+        )
+
+    def own(one: Column) -> Column:
+        others = F.filter(found, lambda other: other["license"] != one["license"])
+        rivals = F.flatten(F.transform(others, lambda other: other["passages"]))
+        return F.struct(
+            one["license"].alias("license"),
+            F.filter(one["passages"], lambda p: ~beaten(p, rivals)).alias("passages"),
+        )
+
+    return F.transform(found, own)
 
 
 def needed_words(templates=TEMPLATES, threshold: float = THRESHOLD) -> list[str]:
@@ -142,32 +227,34 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = THRES
 
     One row per document and licence found, with the highest coefficient of
     any run of words and the number of separate passages that reach
-    ``threshold``.  Documents without a licence, null and empty texts give no
+    ``threshold``.  A passage that fits several licences counts for the one
+    with which it shares the most bigrams, or for all that tie.  Documents without a licence, null and empty texts give no
     rows; rows repeated in ``docs`` count as one document's passages.  Other
     columns are ignored.
     """
     needed = "|".join(needed_words(templates, threshold))
     passages = _best_passages(*map(F.col, ("bigrams", "template", "least", "most")))
-    # passages that begin closer together than a match is long are the same one
-    separate = F.aggregate(
-        "passages",
-        F.struct((-F.col("least")).alias("last"), F.lit(0).alias("n")),
-        lambda acc, p: F.when(
-            p["at"] >= acc["last"] + F.col("least"), F.struct(p["at"].alias("last"), (acc["n"] + 1).alias("n"))
-        ).otherwise(acc),
-        lambda acc: acc["n"],
-    )
     return (
         docs.where(F.rlike("text", F.lit(f"(?i)(?<![\\p{{L}}\\p{{N}}])(?:{needed})")))
-        .select("doc_id", _words(F.col("text")).alias("normal"))
-        .select("doc_id", _bigrams(F.col("normal")).alias("bigrams"))
+        .select("doc_id", F.monotonically_increasing_id().alias("_row"), _words(F.col("text")).alias("normal"))
+        .select("doc_id", "_row", _bigrams(F.col("normal")).alias("bigrams"))
         .join(
             F.broadcast(template_table(docs, templates, threshold)),
             F.size(F.array_intersect("bigrams", "template")) >= F.col("least"),
         )
-        .select("doc_id", "license", "least", F.filter(passages, lambda p: p["similarity"] >= threshold).alias("passages"))
+        .select(
+            "doc_id",
+            "_row",
+            "license",
+            F.filter(passages, lambda p: p["similarity"] >= threshold).alias("passages"),
+        )
+        .where(F.size("passages") > 0)
+        # at most one entry for each template
+        .groupBy("_row", "doc_id")
+        .agg(F.collect_list(F.struct("license", _separate(F.col("passages")).alias("passages"))).alias("found"))
+        .select("doc_id", F.inline(_own_passages(F.col("found"))))
         .where(F.size("passages") > 0)
-        .select("doc_id", "license", F.array_max(F.col("passages.similarity")).alias("similarity"), separate.alias("n"))
+        .select("doc_id", "license", F.array_max(F.col("passages.similarity")).alias("similarity"), F.size("passages").alias("n"))
         .groupBy("doc_id", "license")
         .agg(F.max("similarity").alias("similarity"), F.sum("n").alias("n_passages"))
     )

@@ -270,6 +270,25 @@ def test_licences_across_and_inside_lines(spark):
     assert {tuple(r) for r in found} == {(1, "MIT", 1.0, 1), (2, "Apache-2.0", 1.0, 2), (3, "MIT", 1.0, 1), (4, "MIT", 1.0, 2)}
 
 
+def test_licences_of_one_family_keep_their_names(spark):
+    by_name = {name: text for name, text in license_scan.TEMPLATES}  # the longest notice of each comes last
+    names = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD", "BSD-2-Clause", "BSD-3-Clause"]
+    rows = [(name, f"Copyright the authors.\n{textwrap.fill(by_name[name], 60)}\nThe rest of the file.") for name in names]
+    rows.append(("both", f"{by_name['GPL-2.0']} Some parts differ from that. {by_name['AGPL-3.0']}"))
+    rows.append(("short", "This work is licensed under the GNU General Public License, version 2."))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    expected = {(name, name) for name in names} | {("both", "GPL-2.0"), ("both", "AGPL-3.0"), ("short", "GPL-2.0")}
+    assert {(r["doc_id"], r["license"]) for r in found} == expected
+    assert all(r["similarity"] == 1 and r["n_passages"] == 1 for r in found)
+
+
+def test_licences_of_an_empty_table_and_of_repeated_rows(spark):
+    schema = "doc_id long, text string, license string, passages int"
+    assert license_scan.scan_licenses(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, "Released under the MIT License.", "x", 3)] * 2
+    assert [tuple(r) for r in license_scan.scan_licenses(spark.createDataFrame(rows, schema)).collect()] == [(1, "MIT", 1.0, 2)]
+
+
 def test_best_licence_passage_equals_brute_force(spark):
     pick = random.Random(8)
     template = [pick.choice("abcdefgh") for _ in range(14)]
