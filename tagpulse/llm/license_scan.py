@@ -182,7 +182,9 @@ def _separate(passages: Column) -> Column:
             .otherwise(F.concat(acc, F.array(p)))
         )
 
-    return F.aggregate(passages, F.slice(passages, 1, 0), add)
+    # a typed empty array; naming the passages again would search for them twice
+    none = F.array().cast("array<struct<at:int, similarity:double, common:int, n:int>>")
+    return F.aggregate(passages, none, add)
 
 
 def _own_passages(found: Column) -> Column:
