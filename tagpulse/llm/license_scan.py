@@ -98,14 +98,12 @@ TEMPLATES = (
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits, joined by single spaces."""
-    return F.btrim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " "))
+    """Lower-case runs of letters and digits."""
+    return F.split(F.btrim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")), " ")
 
 
-def _bigrams(normal: Column) -> Column:
-    """The pairs of neighbouring words in ``normal``, a column of words joined
-    by single spaces."""
-    words = F.split(normal, " ")
+def _bigrams(words: Column) -> Column:
+    """The pairs of neighbouring words."""
     return F.zip_with(
         F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
         F.slice(words, 2, F.size(words)),
@@ -137,10 +135,25 @@ def _best_passages(bigrams: Column, template: Column, least: Column, most: Colum
     bigrams in order are then the beginnings of one array.
     """
 
-    def distinct_from(at: Column) -> Column:
-        again = F.array_position(F.slice(bigrams, at + 1, F.size(bigrams)), F.get(bigrams, at - 1))
-        length = F.when(again > 0, again.cast("int")).otherwise(F.size(bigrams))
-        return F.slice(F.array_distinct(F.slice(bigrams, at, length)), 1, most)
+    # Nearly every passage ends within this many bigrams; only for the rest
+    # is the whole text after their beginning looked at.
+    reach = most * 4
+
+    def distinct_from(run: Column) -> Column:
+        return F.slice(
+            F.array_distinct(F.when(run["again"] > 0, F.slice(run["near"], 1, run["again"])).otherwise(run["near"])), 1, most
+        )
+
+    def until_again(at: Column, length: Column) -> Column:
+        near = F.slice(bigrams, at, length)
+        again = F.array_position(F.slice(bigrams, at + 1, length - 1), F.get(bigrams, at - 1))
+        return F.struct(at.alias("at"), near.alias("near"), again.cast("int").alias("again"))
+
+    def whole(run: Column) -> Column:
+        """The distinct bigrams of a run that ended too early."""
+        open_ = (run["again"] == 0) & (F.size(run["found"]) < most) & (run["at"] + reach <= F.size(bigrams))
+        rest = F.transform(F.array(run["at"]), lambda at: until_again(at, F.size(bigrams)))
+        return F.when(open_, F.get(F.transform(rest, distinct_from), 0)).otherwise(run["found"])
 
     def passage(similarity: Column, common: Column, n: Column) -> Column:
         return F.struct(similarity.alias("similarity"), common.alias("common"), n.alias("n"))
@@ -164,7 +177,9 @@ def _best_passages(bigrams: Column, template: Column, least: Column, most: Colum
     starts = F.filter(
         F.transform(bigrams, lambda pair, i: F.when(F.array_contains(template, pair), i + 1)), lambda at: at.isNotNull()
     )
-    runs = F.transform(starts, lambda at: F.struct(at.alias("at"), distinct_from(at).alias("found")))
+    near = F.transform(starts, lambda at: until_again(at, reach))
+    ended = F.transform(near, lambda run: F.struct(run["at"], run["again"], distinct_from(run).alias("found")))
+    runs = F.transform(ended, lambda run: F.struct(run["at"].alias("at"), whole(run).alias("found")))
     enough = F.filter(runs, lambda run: F.size(F.array_intersect(run["found"], template)) >= least)
     found = F.transform(enough, lambda run: F.struct(run["at"].alias("at"), best(run["found"]).alias("best")))
     return F.transform(found, lambda run: F.struct(run["at"].alias("at"), *(run["best"][c].alias(c) for c in ("similarity", "common", "n"))))
@@ -208,6 +223,11 @@ def _own_passages(found: Column) -> Column:
     return F.transform(found, own)
 
 
+def _template_pairs(text: str) -> set[tuple[str, str]]:
+    words = re.findall(r"[^\W_]+", text.lower())
+    return set(zip(words, words[1:]))
+
+
 def needed_words(templates=TEMPLATES, threshold: float = THRESHOLD) -> list[str]:
     """Words of which any matching passage has at least one.
 
@@ -217,8 +237,7 @@ def needed_words(templates=TEMPLATES, threshold: float = THRESHOLD) -> list[str]
     """
     found = set()
     for _, text in templates:
-        words = re.findall(r"[^\W_]+", text.lower())
-        pairs = sorted(set(zip(words, words[1:])), key=lambda p: (-max(map(len, p)), p))
+        pairs = sorted(_template_pairs(text), key=lambda p: (-max(map(len, p)), p))
         missing = len(pairs) - ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)
         found |= {max(pair, key=len) for pair in pairs[: missing + 1]}
     return sorted(found)
@@ -235,23 +254,23 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, threshold: float = THRES
     columns are ignored.
     """
     needed = "|".join(needed_words(templates, threshold))
+    table = template_table(docs, templates, threshold)
+    every = F.lit(sorted({" ".join(pair) for _, text in templates for pair in _template_pairs(text)}))
     passages = _best_passages(*map(F.col, ("bigrams", "template", "least", "most")))
     return (
         docs.where(F.rlike("text", F.lit(f"(?i)(?<![\\p{{L}}\\p{{N}}])(?:{needed})")))
-        .select("doc_id", F.monotonically_increasing_id().alias("_row"), _words(F.col("text")).alias("normal"))
-        .select("doc_id", "_row", _bigrams(F.col("normal")).alias("bigrams"))
-        .join(
-            F.broadcast(template_table(docs, templates, threshold)),
-            F.size(F.array_intersect("bigrams", "template")) >= F.col("least"),
-        )
+        .select("doc_id", F.monotonically_increasing_id().alias("_row"), _words(F.col("text")).alias("words"))
+        .select("doc_id", "_row", _bigrams(F.col("words")).alias("bigrams"))
+        # most of a text's bigrams are in no template, so each template meets only the others
+        .select("doc_id", "_row", "bigrams", F.array_intersect("bigrams", every).alias("known"))
+        .join(F.broadcast(table), F.size(F.array_intersect("known", "template")) >= F.col("least"))
         .select(
             "doc_id",
             "_row",
             "license",
             F.filter(passages, lambda p: p["similarity"] >= threshold).alias("passages"),
         )
-        .where(F.size("passages") > 0)
-        # at most one entry for each template
+        # at most one entry for each template; a filter here would search for the passages twice
         .groupBy("_row", "doc_id")
         .agg(F.collect_list(F.struct("license", _separate(F.col("passages")).alias("passages"))).alias("found"))
         .select("doc_id", F.inline(_own_passages(F.col("found"))))

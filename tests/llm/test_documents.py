@@ -289,6 +289,14 @@ def test_licences_of_an_empty_table_and_of_repeated_rows(spark):
     assert [tuple(r) for r in license_scan.scan_licenses(spark.createDataFrame(rows, schema)).collect()] == [(1, "MIT", 1.0, 2)]
 
 
+def test_licence_words_far_apart_or_repeated_many_times(spark):
+    template = "alpha beta gamma delta epsilon zeta"
+    stretched = "alpha beta gamma" + " gamma" * 200 + " delta epsilon zeta"  # one more distinct pair than the template
+    rows = [(1, stretched), (2, template + " alpha beta" * 3000), (3, "alpha beta " * 3000)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), [("T", template)], 0.9).collect()
+    assert {(r["doc_id"], round(r["similarity"], 6)) for r in found} == {(1, round(10 / 11, 6)), (2, 1.0)}
+
+
 def test_best_licence_passage_equals_brute_force(spark):
     pick = random.Random(8)
     template = [pick.choice("abcdefgh") for _ in range(14)]
