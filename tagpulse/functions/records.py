@@ -55,3 +55,8 @@ def counter_sum() -> Column:
     for c in COUNTERS[1:]:
         total = total + F.col(c)
     return total
+
+
+def utc_day(time: str) -> Column:
+    """The date of timestamp column ``time`` in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.ordering import global_rank, top_k_per_group
-from tagpulse.functions.records import COUNTERS, RECORD_FIELDS, day_of, fold_tags
+from tagpulse.functions.records import COUNTERS, RECORD_FIELDS, day_of, fold_tags, utc_day
 from tagpulse.sources.video_docs import conform
 
 # Accuracy of approximate percentiles: ranks are off by at most 1 in this many.
@@ -59,8 +59,7 @@ def counter_growth(docs: DataFrame) -> DataFrame:
 
 def source_mix(docs: DataFrame) -> DataFrame:
     """``(day, source, documents)``: documents per writer and UTC crawl day."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("crawled_at") / 86400).cast("int"))
-    return docs.groupBy(day.alias("day"), "source").agg(F.count(F.lit(1)).alias("documents"))
+    return docs.groupBy(utc_day("crawled_at").alias("day"), "source").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def tag_benchmarks(latest: DataFrame) -> DataFrame:
