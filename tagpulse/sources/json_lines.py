@@ -63,21 +63,15 @@ def export_id_buckets(
 
 def read_id_buckets(spark: SparkSession, path: str) -> DataFrame:
     """``(bucket, line)`` of the newest version of every bucket under ``path``."""
-    frames = []
-    for name in snapshots.list_dirs(spark, path):
-        if not name.startswith("bucket="):
-            continue
-        folder = snapshots.latest_version(spark, f"{path.rstrip('/')}/{name}", require_marker=False)
-        if folder is None:
-            continue
-        bucket = int(name.split("=", 1)[1])
-        frames.append(spark.read.text(folder).select(F.lit(bucket).cast("bigint").alias("bucket"), F.col("value").alias("line")))
-    if not frames:
+    root = path.rstrip("/")
+    buckets = [name for name in snapshots.list_dirs(spark, path) if name.startswith("bucket=")]
+    newest = [snapshots.latest_version(spark, f"{root}/{name}", require_marker=False) for name in buckets]
+    folders = [folder for folder in newest if folder is not None]
+    if not folders:
         return spark.createDataFrame([], "bucket bigint, line string")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    # one scan for any number of buckets, which are partitions of one table
+    stored = spark.read.option("basePath", root).schema("value string, bucket bigint, v string").text(folders)
+    return stored.select("bucket", F.col("value").alias("line"))
 
 
 def append_lines(lines: DataFrame, store: str, file_prefix: str = "append") -> str:
