@@ -13,8 +13,8 @@ Scale notes:
   and merged by one aggregation whose map-side combine absorbs hot pairs.
 * Triangles use degree orientation: each undirected edge points from the
   lower ``(degree, tag)`` end to the higher one, which bounds every
-  vertex's out-list by ``sqrt(2m)``; each edge carries one such list, of
-  numbers.
+  vertex's out-list by ``sqrt(2m)``.  Each task counts the triangles between
+  three groups of vertices.
 * Connected components contract stars of numbered tags, in a number of
   rounds that grows with the logarithm of the longest path.
 * PageRank reads its links from a bucketed table, so they are shuffled once,
@@ -25,6 +25,7 @@ Scale notes:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -32,9 +33,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions import components
-from tagpulse.functions.lineage import RoundKeeper, materialize, work_folder
+from tagpulse.functions.lineage import RoundKeeper, materialize, stored_columns, work_folder
 from tagpulse.functions.ordering import global_rank, top_k
 from tagpulse.functions.records import COUNTERS, fold_tags
+from tagpulse.functions.triangles import FIRST_SECOND, FIRST_THIRD, SECOND_THIRD, triangles_between
 
 # Rounds after which an iterative algorithm gives up with an error rather
 # than return unconverged values.
@@ -81,6 +83,11 @@ def _position_pairs(videos: DataFrame, keep_case_loops: bool = False) -> DataFra
     """``(src, dst, edge, av_num, counters)``: every ordered pair of positions
     in a video's tag list, the same position twice included, with ``edge``
     telling whether the pair is an edge of the graph (see :func:`tag_pairs`)."""
+    if not keep_case_loops:
+        # the tags as written matter for loops only, so they need not be copied for every pair
+        lists = videos.select("av_num", *COUNTERS, fold_tags("tag").alias("folded"))
+        ends = lists.select("*", F.explode("folded").alias("src")).select("*", F.explode("folded").alias("dst"))
+        return ends.select("src", "dst", (F.col("src") != F.col("dst")).alias("edge"), "av_num", *COUNTERS)
     base = videos.select(
         "av_num", *COUNTERS, F.col("tag").alias("raw_tags"), fold_tags("tag").alias("folded")
     )
@@ -93,9 +100,7 @@ def _position_pairs(videos: DataFrame, keep_case_loops: bool = False) -> DataFra
     both = with_src.select(
         "av_num", *COUNTERS, "src", F.explode("zipped").alias("j")
     ).select("av_num", *COUNTERS, "src", F.col("j.folded").alias("dst"), F.col("j.raw_tags").alias("raw_dst"))
-    keep = F.col("src") != F.col("dst")
-    if keep_case_loops:
-        keep = keep | ((F.col("src") == F.col("dst")) & (F.col("raw_dst") != F.col("src")))
+    keep = (F.col("src") != F.col("dst")) | (F.col("raw_dst") != F.col("src"))
     return both.select("src", "dst", keep.alias("edge"), "av_num", *COUNTERS)
 
 
@@ -114,17 +119,32 @@ def tag_pairs(videos: DataFrame, keep_case_loops: bool = False) -> DataFrame:
 def vertices_and_edges(videos: DataFrame, keep_case_loops: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(vertices, edges)`` from one pass over the videos.
 
-    All position pairs are merged once by ``(src, dst, edge)`` and written
-    to the checkpoint folder: the pairs of a position with itself give every
-    vertex, the ``edge`` rows are the merged edges.
+    Position pairs are merged once by ``(src, dst, edge)``: the pairs of a
+    position with itself give every vertex, the ``edge`` rows are the merged
+    edges.  Both directions of an edge have equal sums, so only the one from
+    the smaller tag is merged and stored.
+
+    ``vertices(tag, id)`` are numbered as by :func:`tag_vertices`.  Edges carry
+    these numbers, too, as ``src_id`` and ``dst_id``, so that algorithms need
+    not look them up (see :func:`numbered`).
     """
-    merged = materialize(
+    merged = stored_columns(
         _position_pairs(videos, keep_case_loops)
+        .where("src <= dst")
         .groupBy("src", "dst", "edge")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS]),
+        "pairs",
+    )
+    vertices = _in_tag_order(merged.where("src = dst").select(F.col("src").alias("tag")))
+    once = stored_columns(_with_numbers(merged.where("edge").drop("edge"), vertices), "edges")
+    turns = F.when(F.col("src") == F.col("dst"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+
+    def end(here: str, there: str) -> Column:
+        return F.when(F.col("turned"), F.col(there)).otherwise(F.col(here)).alias(here)
+
+    edges = once.withColumn("turned", F.explode(turns)).select(
+        end("src", "dst"), end("dst", "src"), *COUNTERS, end("src_id", "dst_id"), end("dst_id", "src_id")
     )
-    vertices = merged.where(F.col("src") == F.col("dst")).select(F.col("src").alias("tag")).distinct()
-    edges = merged.where("edge").select("src", "dst", *COUNTERS)
     return vertices, edges
 
 
@@ -194,29 +214,36 @@ def both_directions(edges: DataFrame) -> DataFrame:
 # --- numbered graphs -------------------------------------------------------------
 
 
-def numbered(vertices: DataFrame, edges: DataFrame, *weights: str) -> tuple[DataFrame, DataFrame]:
-    """``(names, links)``: ``names(tag, id)`` gives every vertex a number, and
-    ``links(src, dst, weights)`` are the edges between these numbers.
+def _in_tag_order(vertices: DataFrame) -> DataFrame:
+    """``(tag, id)``: the distinct tags, stored, with the numbers 1..n in tag order."""
+    return materialize(global_rank(vertices.select("tag").distinct(), [F.asc("tag")], "id", "bigint"))
 
-    Both are stored.  The numbers are unique, but mean nothing else.
-    """
-    names = materialize(vertices.select("tag").distinct().withColumn("id", F.monotonically_increasing_id()))
-    ends = edges.select("src", "dst", *weights)
+
+def _with_numbers(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """``edges`` with the numbers of their ends as ``src_id`` and ``dst_id``."""
     for end in ("src", "dst"):
-        ids = names.select(F.col("tag").alias(end), F.col("id").alias(f"{end}_id"))
-        ends = ends.join(ids, end).drop(end).withColumnRenamed(f"{end}_id", f"_{end}")
-    return names, materialize(ends.select(F.col("_src").alias("src"), F.col("_dst").alias("dst"), *weights))
+        edges = edges.join(names.select(F.col("tag").alias(end), F.col("id").alias(f"{end}_id")), end)
+    return edges
 
 
-# --- triangles -------------------------------------------------------------------
+def numbered(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(names, links)``: ``names(tag, id)`` gives every vertex a number in the
+    order of the tags, and ``links(src, dst)`` are the edges between these numbers.
 
-# Links of a vertex that are matched with its neighbours in one place.
-LINKS_TOGETHER = 10_000
+    Both are stored.  A graph of :func:`vertices_and_edges` has its numbers already.
+    """
+    if "id" in vertices.columns and "src_id" in edges.columns:
+        names = vertices.select("tag", "id")
+    else:
+        names = _in_tag_order(vertices)
+        edges = stored_columns(_with_numbers(edges.select("src", "dst"), names).select("src_id", "dst_id"), "links")
+    return names, edges.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
 
 
-def _places(links: str) -> Column:
-    """In how many places a vertex with this many links is worked on."""
-    return F.ceil(F.col(links) / LINKS_TOGETHER)
+# --- triangles -------------------------------------------------------------------
+
+# Links between two groups of vertices, about, when triangles are counted.
+LINKS_IN_BLOCK = 500_000
 
 
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -224,41 +251,39 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ignored; tags in no triangle get 0.
 
     Each undirected edge points from the end with fewer links to the other, so
-    no vertex points to more than ``sqrt(2 * edges)`` others.  A triangle is a
-    pair of edges from one vertex whose far ends are joined by an edge, too.
-    Per edge, the numbers of the other far ends travel to the edge's end and
-    meet the ones that it points to.  A vertex that very many edges point to
-    gets copies of its short list in as many places as it needs.
+    no vertex points to more than ``sqrt(2 * edges)`` others, and a triangle has
+    a first, a second and a third corner.  Vertices are dealt into groups.  For
+    any three groups, one task gets the edges between them and finds the triangles
+    that have their first corner in the first group, and so on.  An edge
+    travels three times per group, not once per neighbour of its ends, and the
+    number of groups grows with the root of the number of edges only.
     """
     names, links = numbered(vertices, edges)
     # merged edges come in both directions, so each end finds all its neighbours
-    degree = links.where("src <> dst").groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    degree = materialize(links.where("src <> dst").groupBy("src").agg(F.count(F.lit(1)).alias("degree")))
+    total = degree.agg(F.sum("degree")).first()[0] or 0
+    groups = max(1, math.ceil(math.sqrt(total / 2 / LINKS_IN_BLOCK)))
     oriented = (
         links.where("src < dst")
         .join(degree.select(F.col("src"), F.struct("degree", "src").alias("a")), "src")
         .join(degree.select(F.col("src").alias("dst"), F.struct("degree", F.col("src").alias("src")).alias("b")), "dst")
-        .select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        .select(F.least("a", "b")["src"].alias("low"), F.greatest("a", "b")["src"].alias("high"))
     )
-    pointing = materialize(
-        oriented.groupBy("low").agg(F.collect_list("high").alias("high")).select(
-            F.col("low.src").alias("id"), F.col("low.degree").alias("degree"), "high", F.col("high.src").alias("ends")
-        )
-    )
-    wedges = pointing.select("id", "ends", F.explode("high").alias("middle")).select(
-        "id", "ends", F.col("middle.src").alias("middle"), F.pmod(F.xxhash64("id"), _places("middle.degree")).alias("place")
-    )
-    places = F.explode(F.sequence(F.lit(0).cast("bigint"), _places("degree") - 1))
-    closing = pointing.select(F.col("id").alias("middle"), places.alias("place"), F.col("ends").alias("closing"))
+
+    def group(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(groups)).cast("int")
+
+    lists = oriented.groupBy("low", group("low").alias("g"), group("high").alias("h")).agg(F.collect_list("high").alias("high"))
+    # an edge joins the first corner to the second or third, or the second to the third
+    sides = ((FIRST_SECOND, "g", "h", "other"), (FIRST_THIRD, "g", "other", "h"), (SECOND_THIRD, "other", "g", "h"))
+    places = F.array(*(F.struct(F.lit(side).alias("side"), *(F.col(c).alias(n) for c, n in zip(at, "ijk"))) for side, *at in sides))
     found = (
-        wedges.join(closing, ["middle", "place"])
-        .select("id", "middle", F.array_intersect("ends", "closing").alias("far"))
-        .where(F.size("far") > 0)
+        lists.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        .select("low", "high", F.inline(places))
+        .groupBy("i", "j", "k")
+        .applyInArrow(triangles_between, "id long, n long")
     )
-    # the first two corners are in as many triangles as there are far ends
-    corner = F.struct(F.col("id"), F.size("far").alias("n"))
-    middle = F.struct(F.col("middle").alias("id"), F.size("far").alias("n"))
-    far = F.transform("far", lambda x: F.struct(x.alias("id"), F.lit(1).alias("n")))
-    per_vertex = found.select(F.inline(F.concat(F.array(corner, middle), far))).groupBy("id").agg(F.sum("n").alias("statistic"))
+    per_vertex = found.groupBy("id").agg(F.sum("n").alias("statistic"))
     return names.join(per_vertex, "id", "left").select(
         "tag", F.coalesce("statistic", F.lit(0)).cast("bigint").alias("statistic")
     )
@@ -272,19 +297,28 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 # convergence after them gives the same result with fewer jobs.
 ROUNDS_PER_JOB = 4
 
+# Links of a vertex that are kept in one place.
+LINKS_TOGETHER = 10_000
+
+# Links that one task follows in a round, about.  A task adds up what it sends to
+# a vertex, so few large buckets send far less than many small ones.
+LINKS_IN_BUCKET = 2_000_000
+
 
 @contextmanager
-def stored_in_buckets(links: DataFrame, *keys: str) -> Iterator[DataFrame]:
+def stored_in_buckets(links: DataFrame, *keys: str, buckets: int | None = None) -> Iterator[DataFrame]:
     """``links`` as a table in the shared work folder that is bucketed by
-    ``keys``.  Joins on these keys read it where it lies, round after round.
+    ``keys``, with one row per key and its other columns as lists.  Joins on
+    these keys read it where it lies, round after round.
 
     The table leaves the catalog at the end; its files stay in the work folder.
     """
     spark = links.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = work_folder(spark, "buckets")
     name = f"links_{path.rsplit('-', 1)[1]}"
-    dealt = links.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
+    lists = [F.collect_list(c).alias(c) for c in links.columns if c not in keys]
+    dealt = links.repartition(n, *keys).groupBy(*keys).agg(*lists).write.bucketBy(n, *keys).option("path", path)
     dealt.format("parquet").saveAsTable(name)
     try:
         yield spark.table(name)
@@ -292,23 +326,31 @@ def stored_in_buckets(links: DataFrame, *keys: str) -> Iterator[DataFrame]:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _page_rank_round(state: DataFrame, links: DataFrame, tol: float, damping: float) -> DataFrame:
+def _page_rank_round(state: DataFrame, links: DataFrame, tol: float, damping: float, buckets: int | None = None) -> DataFrame:
     """The ranks after every vertex with ``delta > tol`` has sent its share
-    along its links.
+    along its links, which lie in so many ``buckets``.
 
     A vertex joins its links once for each of their parts, and once more, as
     part -1 without links, to carry its own row.  So the state is read once.
     """
     last = F.when(F.col("delta") > tol, F.col("parts")).otherwise(F.lit(0).cast("bigint")) - 1
     asking = state.withColumn("part", F.explode(F.sequence(F.lit(-1).cast("bigint"), last)))
+    if buckets:
+        # dealt like the links, or Spark would deal both anew when buckets are few
+        asking = asking.repartition(buckets, "id", "part")
     # the hint makes the vertices the side that is looked up, and streams the links
     rows = asking.hint("shuffle_hash").join(
         links, (F.col("id") == F.col("src")) & (F.col("part") == F.col("link_part")), "left"
     )
     own = F.col("part") == -1
-    merged = rows.groupBy(F.when(own, F.col("id")).otherwise(F.col("dst")).alias("id")).agg(
-        F.coalesce(F.lit(damping) * F.sum(F.when(~own, F.col("delta") / F.col("out_degree"))), F.lit(0.0)).alias("delta"),
-        *(F.max(F.when(own, F.col(c))).alias(c) for c in ("rank", "out_degree", "parts")),
+    sent = rows.select(
+        F.when(~own, F.col("delta") / F.col("out_degree")).alias("share"),
+        *(F.when(own, F.col(c)).alias(c) for c in ("rank", "out_degree", "parts")),
+        F.explode(F.when(own, F.array("id")).otherwise(F.col("dst"))).alias("id"),
+    )
+    merged = sent.groupBy("id").agg(
+        F.coalesce(F.lit(damping) * F.sum("share"), F.lit(0.0)).alias("delta"),
+        *(F.max(c).alias(c) for c in ("rank", "out_degree", "parts")),
     )
     return merged.select("id", (F.col("rank") + F.col("delta")).alias("rank"), "delta", "out_degree", "parts")
 
@@ -334,7 +376,9 @@ def page_rank(
     spread over parts, so no bucket has to hold them all.
     """
     names, plain = numbered(vertices, edges)
-    degree = plain.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).withColumn("parts", _places("out_degree"))
+    degree = plain.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).withColumn(
+        "parts", F.ceil(F.col("out_degree") / LINKS_TOGETHER)
+    )
     parted = plain.join(degree, "src").select(
         "src", F.pmod(F.xxhash64("dst"), F.col("parts")).alias("link_part"), "dst"
     )
@@ -349,15 +393,17 @@ def page_rank(
     def senders(df: DataFrame) -> int:
         return df.where((F.col("parts") > 0) & (F.col("delta") > tol)).count()
 
+    cores = vertices.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(plain.count() / LINKS_IN_BUCKET))
     keeper, rounds = RoundKeeper(), 0
-    with stored_in_buckets(parted, "src", "link_part") as links:
+    with stored_in_buckets(parted, "src", "link_part", buckets=buckets) as links:
         state, sending = keeper.keep(start, senders)
         while sending:
             if rounds >= max_rounds:
                 keeper.release()
                 raise NotConverged(f"PageRank did not converge in {max_rounds} rounds")
             for _ in range(ROUNDS_PER_JOB):
-                state = _page_rank_round(state, links, tol, 1.0 - reset)
+                state = _page_rank_round(state, links, tol, 1.0 - reset, buckets)
             state, sending = keeper.keep(state, senders)
             rounds += ROUNDS_PER_JOB
         state = materialize(state)
@@ -376,17 +422,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     Tags are numbered in their own order, so the smallest number that a
     vertex reaches belongs to the smallest tag.  Loops never connect anything.
     """
-    numbered = materialize(global_rank(vertices.select("tag"), [F.asc("tag")], "id").select("tag", F.col("id").cast("bigint")))
-    ends = edges.select("src", "dst")
-    for end in ("src", "dst"):
-        ids = numbered.select(F.col("tag").alias(end), F.col("id").alias(f"{end}_id"))
-        ends = ends.join(ids, end)
-    found = components.connected_components(ends.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
-    names = numbered.select(F.col("id").alias("root"), F.col("tag").alias("component"))
+    names, links = numbered(vertices, edges)
+    found = components.connected_components(links)
+    roots = names.select(F.col("id").alias("root"), F.col("tag").alias("component"))
     return (
-        numbered.join(found.withColumnRenamed("component", "root"), F.col("id") == F.col("node"), "left")
+        names.join(found.withColumnRenamed("component", "root"), F.col("id") == F.col("node"), "left")
         .select("tag", F.coalesce("root", "id").alias("root"))
-        .join(names, "root")
+        .join(roots, "root")
         .select("tag", "component")
     )
 

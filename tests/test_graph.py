@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from oracle import assert_same_rows, duckdb_connection
 from pyspark.sql import functions as F
 
+from tagpulse.functions import triangles
 from tagpulse.operators import communities
 from tagpulse.operators import graph as G
 from tagpulse.plans import graph
@@ -168,6 +171,47 @@ def test_a_page_rank_round_leaves_the_links_in_place(spark):
     assert "Bucketed: true" in plan and not any("Exchange" in line for line in above_scan), plan
 
 
+def test_few_buckets_leave_the_links_in_place(spark):
+    links = spark.range(3000).selectExpr("id % 1000 AS src", "0L AS link_part", "id * 7 % 1000 AS dst")
+    state = spark.range(1000).selectExpr("id", "0.15D AS rank", "0.15D AS delta", "3L AS out_degree", "1L AS parts")
+    with G.stored_in_buckets(links, "src", "link_part", buckets=3) as stored:
+        assert stored.count() == 1000
+        turn = G._page_rank_round(state, stored, 0.001, 0.85, buckets=3)
+        assert {round(r["rank"], 9) for r in turn.collect()} == {0.2775}
+        plan = turn._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan[: plan.index("FileScan")].splitlines()[-4:]
+    assert "Bucketed: true" in plan and not any("Exchange" in line for line in above_scan), plan
+
+
+def test_triangles_between_many_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(G, "LINKS_IN_BLOCK", 40)
+    n = 50
+    pairs, vertices, edges = _random_edges(spark, random.Random(3), n, 0.3)
+    linked = np.zeros((n + 1, n + 1))
+    for a, b in pairs:
+        linked[a, b] = linked[b, a] = 1
+    through = np.diag(np.linalg.matrix_power(linked, 3)) / 2
+    assert _as_dict(G.triangle_counts(vertices, edges)) == {f"t{k}": through[k] for k in range(n + 1)}
+
+
+def test_triangles_are_found_in_small_steps(monkeypatch):
+    monkeypatch.setattr(triangles, "PAIRS_AT_ONCE", 5)
+    monkeypatch.setattr(triangles, "MARKS", 60)
+    pick = random.Random(4)
+    edges = {(a, b) for a in range(30) for b in range(a + 1, 30) if pick.random() < 0.4}
+    lists = [(side, a, [b for c, b in edges if c == a]) for side in range(3) for a in range(30)]
+    table = pa.table(
+        [pa.array([r[0] for r in lists]), pa.array([r[1] for r in lists]), pa.array([r[2] for r in lists], pa.list_(pa.int64()))],
+        ["side", "low", "high"],
+    )
+    found = Counter()
+    for row in triangles.triangles_between(table).to_pylist():
+        found[row["id"]] += row["n"]
+    expected = Counter(v for a, b in edges for c in range(30) if (a, c) in edges and (b, c) in edges for v in (a, b, c))
+    assert found == expected
+    assert triangles.triangles_between(table.slice(0, 30)).num_rows == 0
+
+
 def test_communities_of_planted_groups(spark):
     pick = random.Random(2)
     groups = [[f"{name}{k}" for k in range(12)] for name in "abc"]
