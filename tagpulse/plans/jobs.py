@@ -129,18 +129,16 @@ def run_tag_graph(
     ``options``."""
     split = conform(read_collection(spark, docs_path, format, **options))
     docs = split.videos
-    vertices = graph.tag_vertices(docs)
-    tags = vertices.select("tag")
-    edges = materialize(graph.tag_edges(docs))
-    triangles = materialize(graph.triangle_counts(tags, edges))
-    ranks = graph.page_rank(tags, edges)
-    size = graph.graph_size(tags, edges)
+    vertices, edges = graph.vertices_and_edges(docs)
+    triangles = materialize(graph.triangle_counts(vertices, edges))
+    ranks = graph.page_rank(vertices, edges)
+    size = graph.graph_size(vertices, edges)
     tables = {
         "statistic": size,
         "neighbour_count": graph.top_vertices(graph.neighbour_counts(edges)),
         "triangle_count": graph.top_vertices(triangles),
         "page_rank": graph.top_vertices(ranks),
-        "single_vertex": graph.isolated_tags(tags, edges),
+        "single_vertex": graph.isolated_tags(vertices, edges),
         "doc_rejects": split.rejects,
     }
     results.write_results(tables, out)

@@ -8,7 +8,9 @@ import pytest
 from oracle import assert_same_rows, duckdb_connection
 from pyspark.sql import functions as F
 
-from tagpulse.functions.records import RECORD_FIELDS
+from tagpulse.functions.records import RECORD_FIELDS, fold_tags
+from tagpulse.operators import graph
+from tagpulse.plans import graph as graph_plans
 from tagpulse.plans import ingest, jobs, lines, rollups
 from tagpulse.sources import json_lines, results, snapshots
 from tagpulse.sources.crawl_lines import parse_lines, parse_videos, split_parsed
@@ -151,6 +153,18 @@ def test_graph_job_writes_tables_and_gexf(spark, small_root, scratch_dir):
     assert root.tag.endswith("gexf")
 
 
+def test_graph_job_takes_tags_and_edges_from_one_pass(spark, small_root, scratch_dir, monkeypatch):
+    passes = []
+    monkeypatch.setattr(graph, "fold_tags", lambda name: passes.append(name) or fold_tags(name))
+    docs = os.path.join(small_root, "video_docs.parquet")
+    rows = jobs.run_tag_graph(spark, docs, os.path.join(scratch_dir, "graph")).collect()
+    assert len(passes) == 1
+    size = graph_plans.graph_size(spark, small_root).first()
+    assert {r["result"]: r["value"] for r in rows if r["result"] in ("vertex", "edge")} == size.asDict()
+    top = [(r["rank"], r["tag"], r["value"]) for r in rows if r["result"] == "triangle_count"]
+    assert sorted(top) == sorted(tuple(r) for r in graph_plans.top_triangle_tags(spark, small_root).collect())
+
+
 def test_clustering_job(spark, small_root, scratch_dir):
     out = os.path.join(scratch_dir, "clusters")
     rows = jobs.run_clustering(
